@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.operators.iterate import Rounds
+from portcullis.operators.iterate import DELTA, iterate
 from portcullis.operators.windows import band_join_buckets
 from portcullis.session import checkpoint_root
 
@@ -44,6 +44,12 @@ def strong_edges(edges: DataFrame, min_weight: int = 2) -> DataFrame:
     return edges.where(F.col("weight") >= min_weight).select("person_a", "person_b", "weight")
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Materialise an input of an iterative job as a checkpoint, so rounds do not replay its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def directed(edges: DataFrame) -> DataFrame:
     """Both directions of each undirected edge: (src, dst, weight)."""
     return (edges.select(F.col("person_a").alias("src"), F.col("person_b").alias("dst"), "weight")
@@ -69,109 +75,87 @@ def heavy_edges(edges: DataFrame) -> DataFrame:
     return edges.where((n >= 2) & (F.col("weight") > limit)).select("person_a", "person_b", "weight")
 
 
-def _l1_change(new: DataFrame, old: DataFrame, col: str) -> float:
-    joined = new.alias("n").join(old.alias("o"), "person_id", "full_outer")
-    return joined.select(F.sum(F.abs(F.coalesce(F.col(f"n.{col}"), F.lit(0.0))
-                                     - F.coalesce(F.col(f"o.{col}"), F.lit(0.0))))).first()[0] or 0.0
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_rounds: int = 200) -> DataFrame:
+    """Weighted PageRank; edges count in both directions with their weights.
 
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
-    """Weighted PageRank; edges count in both directions with their weights."""
+    Stops when the L1 change of a round is below N x ``tolerance``.
+    """
     arcs = directed(edges)
     out_weight = arcs.groupBy("src").agg(F.sum("weight").alias("out_w"))
     shares = arcs.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-    shares = shares.cache()
+    shares = pinned(shares)
     n = shares.select("src").distinct().count()
     if n == 0:
         return nodes(edges).withColumn("pagerank", F.lit(0.0))
-    rounds = Rounds(shares.select(F.col("src").alias("person_id")).distinct()
-                    .withColumn("pagerank", F.lit(1.0 / n)))
+    start = shares.select(F.col("src").alias("person_id")).distinct().withColumn("pagerank", F.lit(1.0 / n))
 
     def step(ranks: DataFrame) -> DataFrame:
         flow = (shares.join(ranks.withColumnRenamed("person_id", "src"), "src")
                 .groupBy(F.col("dst").alias("person_id")).agg(F.sum(F.col("share") * F.col("pagerank")).alias("in_r")))
-        return ranks.select("person_id").join(flow, "person_id", "left").select(
-            "person_id", ((1 - damping) / n + damping * F.coalesce("in_r", F.lit(0.0))).alias("pagerank"))
+        new = (1 - damping) / n + damping * F.coalesce("in_r", F.lit(0.0))
+        return ranks.join(flow, "person_id", "left").select(
+            "person_id", new.alias("pagerank"), F.abs(new - F.col("pagerank")).alias(DELTA))
 
-    for _ in range(max_rounds):
-        old = rounds.state
-        new = rounds.advance(step)
-        if _l1_change(new, old, "pagerank") < n * tolerance:
-            break
-    return rounds.done()
+    return iterate(start, step, n * tolerance, max_rounds).state
 
 
 def eigenvector_centrality(edges: DataFrame, tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
-    """Power iteration x <- (A + I) x over weighted adjacency, unit Euclidean length."""
-    arcs = directed(edges).cache()
+    """Power iteration x <- (A + I) x over weighted adjacency, unit Euclidean length.
+
+    Stops when the L1 change is below N x ``tolerance``; fails beyond ``max_rounds``.
+    """
+    arcs = pinned(directed(edges))
     n = arcs.select("src").distinct().count()
-    rounds = Rounds(arcs.select(F.col("src").alias("person_id")).distinct().withColumn("centrality", F.lit(1.0)))
+    start = arcs.select(F.col("src").alias("person_id")).distinct().withColumn("centrality", F.lit(1.0))
 
     def step(x: DataFrame) -> DataFrame:
         flow = (arcs.join(x.withColumnRenamed("person_id", "src"), "src")
                 .groupBy(F.col("dst").alias("person_id")).agg(F.sum(F.col("weight") * F.col("centrality")).alias("ax")))
         raw = x.join(flow, "person_id", "left").select(
-            "person_id", (F.col("centrality") + F.coalesce("ax", F.lit(0.0))).alias("v"))
-        norm = raw.select(F.sqrt(F.sum(F.col("v") * F.col("v")))).scalar()
-        return raw.select("person_id", (F.col("v") / norm).alias("centrality"))
-
-    converged = False
-    for _ in range(max_rounds):
-        old = rounds.state
-        new = rounds.advance(step)
-        if _l1_change(new, old, "centrality") < n * tolerance:
-            converged = True
-            break
-    if not converged and n > 0:
+            "person_id", "centrality", (F.col("centrality") + F.coalesce("ax", F.lit(0.0))).alias("v")).cache()
+        norm = raw.agg(F.sqrt(F.sum(F.col("v") * F.col("v")))).first()[0]
+        new = F.col("v") / F.lit(norm)
+        return raw.select("person_id", new.alias("centrality"), F.abs(new - F.col("centrality")).alias(DELTA))
+
+    outcome = iterate(start, step, n * tolerance, max_rounds)
+    if not outcome.converged and n > 0:
         raise RuntimeError(f"eigenvector centrality did not converge in {max_rounds} rounds")
-    return rounds.done()
+    return outcome.state
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Component id = smallest person_id in the component, by min-label propagation."""
-    arcs = directed(edges).select("src", "dst").cache()
-    rounds = Rounds(arcs.select(F.col("src").alias("person_id")).distinct()
-                    .withColumn("component_id", F.col("person_id")))
+    arcs = pinned(directed(edges).select("src", "dst"))
+    start = arcs.select(F.col("src").alias("person_id")).distinct().withColumn("component_id", F.col("person_id"))
 
     def step(labels: DataFrame) -> DataFrame:
         offered = (arcs.join(labels.withColumnRenamed("person_id", "src"), "src")
                    .groupBy(F.col("dst").alias("person_id")).agg(F.min("component_id").alias("offer")))
+        new = F.least("component_id", F.coalesce("offer", "component_id"))
         return labels.join(offered, "person_id", "left").select(
-            "person_id", F.least("component_id", F.coalesce("offer", "component_id")).alias("component_id"))
-
-    for _ in range(max_rounds):
-        old = rounds.state
-        new = rounds.advance(step)
-        changed = new.alias("n").join(old.alias("o"), "person_id").where(
-            F.col("n.component_id") != F.col("o.component_id")).limit(1).count()
-        if changed == 0:
-            break
-    labels = rounds.done()
+            "person_id", new.alias("component_id"), (new != F.col("component_id")).cast("double").alias(DELTA))
+
+    labels = iterate(start, step, 0.0, max_rounds).state
     sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "component_id").select("person_id", "component_id", "component_size")
 
 
 def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
     """Communities by synchronous weighted label propagation (ties: smallest label)."""
-    arcs = directed(edges).cache()
-    rounds = Rounds(arcs.select(F.col("src").alias("person_id")).distinct().withColumn("community_id",
-                                                                                        F.col("person_id")))
+    arcs = pinned(directed(edges))
+    start = arcs.select(F.col("src").alias("person_id")).distinct().withColumn("community_id", F.col("person_id"))
 
     def step(labels: DataFrame) -> DataFrame:
         votes = (arcs.join(labels.withColumnRenamed("person_id", "src"), "src")
                  .groupBy(F.col("dst").alias("person_id"), "community_id").agg(F.sum("weight").alias("w")))
         best = Window.partitionBy("person_id").orderBy(F.col("w").desc(), F.col("community_id").asc())
-        return (votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-                .select("person_id", "community_id"))
-
-    for _ in range(max_rounds):
-        old = rounds.state
-        new = rounds.advance(step)
-        changed = new.alias("n").join(old.alias("o"), "person_id").where(
-            F.col("n.community_id") != F.col("o.community_id")).limit(1).count()
-        if changed == 0:
-            break
-    labels = rounds.done()
+        chosen = (votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+                  .select("person_id", F.col("community_id").alias("new_id")))
+        return labels.join(chosen, "person_id").select(
+            "person_id", F.col("new_id").alias("community_id"),
+            (F.col("new_id") != F.col("community_id")).cast("double").alias(DELTA))
+
+    labels = iterate(start, step, 0.0, max_rounds).state
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return labels.join(sizes, "community_id").select("person_id", "community_id", "community_size")
 
@@ -184,25 +168,19 @@ def most_connected(edges: DataFrame):
 
 def shortest_paths(edges: DataFrame, source=None, max_rounds: int = 1000) -> DataFrame:
     """Least total weight from ``source`` to every reachable node (Bellman-Ford rounds)."""
-    arcs = directed(edges).cache()
+    arcs = pinned(directed(edges))
     start = F.lit(source) if isinstance(source, str) else (source if source is not None else most_connected(edges))
-    seed = arcs.select(F.col("src").alias("person_id")).distinct().where(F.col("person_id") == start).withColumn(
-        "distance", F.lit(0).cast("long"))
-    rounds = Rounds(seed)
+    seed = (arcs.select(F.col("src").alias("person_id")).distinct().where(F.col("person_id") == start)
+            .withColumn("distance", F.lit(0).cast("long")))
 
     def step(dist: DataFrame) -> DataFrame:
         relaxed = (arcs.join(dist.withColumnRenamed("person_id", "src"), "src")
-                   .select(F.col("dst").alias("person_id"), (F.col("distance") + F.col("weight")).alias("distance")))
-        return dist.unionByName(relaxed).groupBy("person_id").agg(F.min("distance").alias("distance"))
-
-    for _ in range(max_rounds):
-        old = rounds.state
-        new = rounds.advance(step)
-        improved = new.alias("n").join(old.alias("o"), "person_id", "left").where(
-            F.col("o.distance").isNull() | (F.col("n.distance") < F.col("o.distance"))).limit(1).count()
-        if improved == 0:
-            break
-    return rounds.done()
+                   .groupBy(F.col("dst").alias("person_id")).agg(F.min(F.col("distance") + F.col("weight")).alias("offer")))
+        return dist.join(relaxed, "person_id", "full_outer").select(
+            "person_id", F.least("distance", "offer").alias("distance"),
+            (F.col("distance").isNull() | (F.col("offer") < F.col("distance"))).cast("double").alias(DELTA))
+
+    return iterate(seed, step, 0.0, max_rounds).state
 
 
 def k_hop_paths(edges: DataFrame, source=None, k: int = 2) -> DataFrame:
@@ -297,22 +275,16 @@ def initial_risk(graph_nodes: DataFrame, people_latest: DataFrame) -> DataFrame:
 def risk_propagation_max(edges: DataFrame, people_latest: DataFrame, decay: float = 0.5,
                          max_rounds: int = 1000) -> DataFrame:
     """score(v) = max over u of r0(u) * decay ** hops(u, v), by max-product relaxation rounds."""
-    arcs = directed(edges).select("src", "dst").cache()
-    rounds = Rounds(initial_risk(nodes(edges), people_latest))
+    arcs = pinned(directed(edges).select("src", "dst"))
 
     def step(score: DataFrame) -> DataFrame:
         spread = (arcs.join(score.withColumnRenamed("person_id", "src"), "src")
                   .groupBy(F.col("dst").alias("person_id")).agg(F.max(F.col("risk") * decay).alias("offer")))
+        new = F.greatest("risk", F.coalesce("offer", F.lit(0.0)))
         return score.join(spread, "person_id", "left").select(
-            "person_id", F.greatest("risk", F.coalesce("offer", F.lit(0.0))).alias("risk"))
+            "person_id", new.alias("risk"), (new > F.col("risk")).cast("double").alias(DELTA))
 
-    for _ in range(max_rounds):
-        old = rounds.state
-        new = rounds.advance(step)
-        if new.alias("n").join(old.alias("o"), "person_id").where(
-                F.col("n.risk") > F.col("o.risk")).limit(1).count() == 0:
-            break
-    return rounds.done().where(F.col("risk") > 0)
+    return iterate(initial_risk(nodes(edges), people_latest), step, 0.0, max_rounds).state.where(F.col("risk") > 0)
 
 
 def risk_propagation_additive(edges: DataFrame, people_latest: DataFrame, iterations: int = 1,
@@ -338,7 +310,7 @@ def betweenness_centrality(edges: DataFrame, max_depth: int = 10_000) -> DataFra
     nodes, spread over tasks by (source, node); every level is checkpointed.
     """
     checkpoint_root(edges.sparkSession)
-    arcs = directed(edges).select("src", "dst").cache()
+    arcs = pinned(directed(edges).select("src", "dst"))
     all_nodes = arcs.select(F.col("src").alias("v")).distinct().cache()
     n = all_nodes.count()
     levels = [all_nodes.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")).checkpoint(eager=True)]

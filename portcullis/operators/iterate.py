@@ -1,43 +1,50 @@
 """Driving iterative DataFrame jobs: materialise each round, cut lineage regularly.
 
-Each round's result is cached and counted so the next round reads it
-instead of recomputing the whole chain; every few rounds it is written as a
-reliable checkpoint in the session's checkpoint folder, which bounds the
-plan size and lets a job survive lost executors.
+Each round's state is cached and its convergence measure summed in the
+same pass, so a round costs one job plus the step's shuffles.  Every few
+rounds the state is written as a reliable checkpoint in the session's
+checkpoint folder, which bounds the plan and lets a job survive lost
+executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portcullis.session import checkpoint_root
 
-
-class Rounds:
-    """Hold the current state of an iteration and replace it round by round."""
-
-    def __init__(self, state: DataFrame, checkpoint_every: int = 4):
-        checkpoint_root(state.sparkSession)
-        self.checkpoint_every = checkpoint_every
-        self.round = 0
-        self.state = state.checkpoint(eager=True)
-        self._cached: list[DataFrame] = []
-
-    def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        self.round += 1
-        new = step(self.state)
-        if self.round % self.checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.cache()
-            new.count()
-        for old in self._cached:
-            old.unpersist()
-        self._cached = [new] if new.storageLevel.useMemory else []
-        self.state = new
-        return new
-
-    def done(self) -> DataFrame:
-        return self.state
+DELTA = "_delta"
+
+
+@dataclass
+class Outcome:
+    state: DataFrame
+    rounds: int
+    converged: bool
+
+
+def iterate(initial: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float,
+            max_rounds: int, checkpoint_every: int = 2) -> Outcome:
+    """Apply ``step`` until the summed ``_delta`` column it adds is at most ``tolerance``.
+
+    ``step`` receives the state without ``_delta`` and returns the new
+    state with a ``_delta`` column measuring its change from the old one.
+    """
+    checkpoint_root(initial.sparkSession)
+    state = initial.checkpoint(eager=True)
+    cached = None
+    for round_no in range(1, max_rounds + 1):
+        new = step(state.drop(DELTA) if DELTA in state.columns else state)
+        new = new.checkpoint(eager=True) if round_no % checkpoint_every == 0 else new.cache()
+        change = new.agg(F.sum(DELTA)).first()[0] or 0.0
+        if cached is not None:
+            cached.unpersist()
+        cached = new if new.storageLevel.useMemory else None
+        state = new
+        if change <= tolerance:
+            return Outcome(state.drop(DELTA), round_no, True)
+    return Outcome(state.drop(DELTA), max_rounds, False)

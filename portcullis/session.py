@@ -36,21 +36,22 @@ def build_session(master: str | None = None, app_name: str = "portcullis",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without
-    the setting gets a fresh folder of its own; on a cluster the setting is
-    required, since executors must all see the folder.
+    Taken from the context's checkpoint folder or ``spark.checkpoint.dir``.
+    Only a local-mode session without either gets a fresh folder of its
+    own; on a cluster the setting is required, since executors must all
+    see the folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="portcullis-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
