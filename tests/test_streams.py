@@ -79,3 +79,21 @@ def test_replayed_batch_is_idempotent(spark, sf_dir, scratch):
     assert events.count() == events.select("event_id").distinct().count()
     total = O.merge_person_counts(read_derived(spark, work, "person_counts")).agg(F.sum("events")).first()[0]
     assert total == events.where(F.col("person_id").isNotNull()).count()
+
+
+def test_online_classifier_learns_over_batches(spark, sf_dir, scratch):
+    from portcullis.streaming.online_model import start_online_classifier
+    staged = _land_in_arrival_order(spark, sf_dir, os.path.join(scratch, "staged"), 3)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, path in enumerate(staged):
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(path, name), os.path.join(landing, f"{i:03d}-{name}"))
+    work = os.path.join(scratch, "online")
+    start_online_classifier(read_folder_stream(spark, landing, "access_log"), table(spark, sf_dir, "incident_tickets"),
+                            table(spark, sf_dir, "doors"), work).awaitTermination()
+    history = spark.read.parquet(os.path.join(work, "model")).orderBy("batch_id").collect()
+    assert [r.batch_id for r in history] == [0, 1, 2]
+    assert all(len(r.weights) == 8 for r in history)
+    assert history[-1].weights != [0.0] * 8
