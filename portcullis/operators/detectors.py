@@ -166,3 +166,28 @@ def coaccess_groups(events: DataFrame) -> DataFrame:
                   .agg(F.array_sort(F.collect_set("door_id")).alias("doors")))
     return per_person.groupBy("doors").agg(
         F.array_sort(F.collect_list("person_id")).alias("people"), F.count("*").alias("group_size"))
+
+
+def audit_source_anomalies(audit: DataFrame, recent_days: int = 30) -> DataFrame:
+    """Audit entries of the last ``recent_days`` from an actor or source address unseen before.
+
+    Frequencies of actors and source addresses are learned on the entries
+    before the recent period; a recent entry scores 1 when its actor or
+    address was never seen, else 1 minus the mean of their shares of the
+    most frequent actor / address count.
+    """
+    now = audit.select(F.max("ts")).scalar()
+    start = now - F.expr(f"INTERVAL {int(recent_days)} DAYS")
+    history = audit.where(F.col("ts") <= start)
+    actors = history.groupBy("actor_user_id").agg(F.count("*").alias("actor_n"))
+    sources = history.where(F.col("source_ip").isNotNull()).groupBy("source_ip").agg(F.count("*").alias("ip_n"))
+    top_actor = actors.select(F.max("actor_n")).scalar()
+    top_ip = sources.select(F.max("ip_n")).scalar()
+    recent = (audit.where(F.col("ts") > start).join(actors, "actor_user_id", "left")
+              .join(sources, "source_ip", "left"))
+    unseen = F.col("actor_n").isNull() | (F.col("source_ip").isNotNull() & F.col("ip_n").isNull())
+    familiar = (F.col("actor_n") / top_actor + F.coalesce(F.col("ip_n") / top_ip, F.lit(1.0))) / 2.0
+    return recent.select(
+        "id", "ts", "actor_user_id", "source_ip", F.col("actor_n").isNotNull().alias("actor_seen"),
+        (F.col("source_ip").isNull() | F.col("ip_n").isNotNull()).alias("ip_seen"),
+        F.when(unseen, 1.0).otherwise(1.0 - familiar).alias("anomaly_score"), unseen.alias("is_anomaly"))

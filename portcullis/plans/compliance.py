@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import compliance as CO
 from portcullis.operators.decisions import access_decisions as evaluate_access
-from portcullis.plans.load import events, table, with_events_sql
+from portcullis.plans.load import events, shared_events, table, with_events_sql
 
 
 def dsar_due_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,7 +174,8 @@ FROM access_log LEFT JOIN s ON s.pid = upper(trim(access_log.person_id))
 
 
 def access_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return evaluate_access(events(spark, base_dir), table(spark, base_dir, "doors"),
+    return evaluate_access(shared_events(spark, base_dir, ("event_id", "ts", "person_id", "door_id", "access_result")),
+                           table(spark, base_dir, "doors"),
                            table(spark, base_dir, "facilities"), table(spark, base_dir, "access_permissions"),
                            table(spark, base_dir, "access_blocklist"), table(spark, base_dir, "time_restrictions"))
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import features as FE
-from portcullis.plans.load import events, table, with_events_sql
+from portcullis.plans.load import events, shared_events, table, with_events_sql
+
+EVENT_COLUMNS = ("event_id", "ts", "person_id", "door_id", "access_result")
+FRAME_COLUMNS = EVENT_COLUMNS + ("door_held_open_time", "device_status")
 
 
 def event_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.event_features(events(spark, base_dir))
+    return FE.event_features(shared_events(spark, base_dir, EVENT_COLUMNS))
 
 
 EVENT_FEATURES_SQL = with_events_sql("""
@@ -24,7 +27,7 @@ FROM events
 
 
 def anomaly_feature_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.anomaly_feature_view(events(spark, base_dir), table(spark, base_dir, "doors"))
+    return FE.anomaly_feature_view(shared_events(spark, base_dir, FRAME_COLUMNS), table(spark, base_dir, "doors"))
 
 
 ANOMALY_FEATURE_VIEW_SQL = with_events_sql("""
@@ -73,7 +76,8 @@ SELECT ticket_id, person_id, feature_ts, events_1d, denials_1d FROM j WHERE n =
 
 
 def training_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FE.training_matrix(table(spark, base_dir, "incident_tickets"), events(spark, base_dir),
+    return FE.training_matrix(table(spark, base_dir, "incident_tickets"),
+                              shared_events(spark, base_dir, EVENT_COLUMNS + ("door_held_open_time",)),
                               table(spark, base_dir, "doors"))
 
 

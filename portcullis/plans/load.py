@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators.canonical import canonical_events
@@ -13,6 +14,16 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     return canonical_events(read_table(spark, base_dir, "access_log"))
 
 
+def shared_events(spark: SparkSession, base_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Canonical events projected to ``columns`` and persisted (memory, then disk).
+
+    For jobs that read events in several branches with different column
+    needs: the de-duplicating shuffle then runs once instead of per branch.
+    Lost partitions are recomputed from lineage.
+    """
+    return events(spark, base_dir).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 

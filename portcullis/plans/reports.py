@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import summaries as S
-from portcullis.plans.load import events, table, with_events_sql
+from portcullis.plans.load import events, shared_events, table, with_events_sql
+
+SUMMARY_COLUMNS = ("ts", "person_id", "door_id", "access_result")
 
 
 def access_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ FROM c, q
 
 
 def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.upload_summary(events(spark, base_dir))
+    return S.upload_summary(shared_events(spark, base_dir, SUMMARY_COLUMNS))
 
 
 UPLOAD_SUMMARY_SQL = with_events_sql("""
@@ -163,7 +165,7 @@ FROM events
 
 
 def failed_access_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.failed_access_report(events(spark, base_dir))
+    return S.failed_access_report(shared_events(spark, base_dir, SUMMARY_COLUMNS))
 
 
 FAILED_ACCESS_REPORT_SQL = with_events_sql("""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import detectors as D
-from portcullis.plans.load import events, table, with_events_sql
+from portcullis.plans.load import events, shared_events, table, with_events_sql
 
 # Latest version of each person, as DuckDB SQL.
 LATEST_PEOPLE_SQL = """
@@ -85,7 +85,8 @@ SELECT person_id, event_id, ts, hour, mean_hour, std_hour FROM o WHERE n = 1
 
 
 def security_threats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.security_threats(events(spark, base_dir), table(spark, base_dir, "doors"),
+    return D.security_threats(shared_events(spark, base_dir, ("event_id", "ts", "person_id", "door_id", "access_result")),
+                              table(spark, base_dir, "doors"),
                               table(spark, base_dir, "people"))
 
 
@@ -181,3 +182,25 @@ WITH p AS (SELECT person_id, list_sort(list(DISTINCT door_id) FILTER (WHERE door
            FROM events WHERE person_id IS NOT NULL GROUP BY 1)
 SELECT doors, list_sort(list(person_id)) AS people, count(*) AS group_size FROM p GROUP BY doors
 """)
+
+
+def audit_source_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.audit_source_anomalies(table(spark, base_dir, "audit_log"))
+
+
+AUDIT_SOURCE_ANOMALIES_SQL = """
+WITH a AS (SELECT max(ts) - INTERVAL 30 DAYS AS start FROM audit_log),
+     h AS (SELECT l.* FROM audit_log l, a WHERE l.ts <= a.start),
+     ac AS (SELECT actor_user_id, count(*) AS actor_n FROM h GROUP BY 1),
+     ip AS (SELECT source_ip, count(*) AS ip_n FROM h WHERE source_ip IS NOT NULL GROUP BY 1),
+     tops AS (SELECT (SELECT max(actor_n) FROM ac) AS ta, (SELECT max(ip_n) FROM ip) AS ti),
+     r AS (SELECT l.id, l.ts, l.actor_user_id, l.source_ip, ac.actor_n, ip.ip_n
+           FROM audit_log l CROSS JOIN a LEFT JOIN ac USING (actor_user_id) LEFT JOIN ip USING (source_ip)
+           WHERE l.ts > a.start)
+SELECT id, ts, actor_user_id, source_ip, actor_n IS NOT NULL AS actor_seen,
+       (source_ip IS NULL OR ip_n IS NOT NULL) AS ip_seen,
+       CASE WHEN actor_n IS NULL OR (source_ip IS NOT NULL AND ip_n IS NULL) THEN 1.0
+            ELSE 1.0 - (actor_n / ta + coalesce(ip_n / ti, 1.0)) / 2.0 END AS anomaly_score,
+       actor_n IS NULL OR (source_ip IS NOT NULL AND ip_n IS NULL) AS is_anomaly
+FROM r, tops
+"""

@@ -23,6 +23,7 @@ CASES = [
     (P.facility_daily_risk, P.FACILITY_DAILY_RISK_SQL),
     (P.learned_resource_deviations, P.LEARNED_RESOURCE_DEVIATIONS_SQL),
     (P.coaccess_groups, P.COACCESS_GROUPS_SQL),
+    (P.audit_source_anomalies, P.AUDIT_SOURCE_ANOMALIES_SQL),
 ]
 
 
