@@ -182,16 +182,28 @@ def _masked(col: str) -> Column:
     return F.when(F.col(col).isNotNull(), F.concat(F.lit("ANON_"), F.substring(F.col(col), -4, 4)))
 
 
+def _pseudonym(col: str) -> Column:
+    """'ANON_' plus the last four characters of the cleaned id."""
+    return F.concat(F.lit("ANON_"), F.substring(clean_id(col), -4, 4))
+
+
+def _rewrite(df: DataFrame, erase: Column, replacements: dict[str, Column]) -> DataFrame:
+    """Replace the given columns on rows where ``erase`` holds; keep column order and other values."""
+    return df.select(*[F.when(erase, replacements[c]).otherwise(F.col(c)).alias(c) if c in replacements
+                       else F.col(c) for c in df.columns])
+
+
+def _mark_subjects(df: DataFrame, id_col: str, subjects: DataFrame) -> tuple[DataFrame, Column]:
+    marked = subjects.select(F.col("person_id").alias("_subject"), F.lit(True).alias("_erase"))
+    joined = df.join(marked, clean_id(id_col) == F.col("_subject"), "left")
+    return joined, F.coalesce(F.col("_erase"), F.lit(False))
+
+
 def erase_access_log(access_log: DataFrame, subjects: DataFrame) -> DataFrame:
     """Rewrite landed events: subjects' person and badge ids pseudonymised, other rows untouched."""
-    marked = subjects.select(F.col("person_id").alias("_subject"), F.lit(True).alias("_erase"))
-    joined = access_log.join(marked, clean_id("person_id") == F.col("_subject"), "left")
-    erase = F.coalesce(F.col("_erase"), F.lit(False))
-    return joined.select(
-        *[F.when(erase, F.concat(F.lit("ANON_"), F.substring(clean_id("person_id"), -4, 4))).otherwise(F.col(c))
-          .alias(c) if c == "person_id" else
-          F.when(erase, _masked("badge_id")).otherwise(F.col(c)).alias(c) if c == "badge_id" else F.col(c)
-          for c in access_log.columns])
+    joined, erase = _mark_subjects(access_log, "person_id", subjects)
+    rewritten = _rewrite(joined, erase, {"person_id": _pseudonym("person_id"), "badge_id": _masked("badge_id")})
+    return rewritten.select(*access_log.columns)
 
 
 def erase_subjects(dsar: DataFrame, people: DataFrame, access_log: DataFrame, consents: DataFrame,
@@ -199,22 +211,14 @@ def erase_subjects(dsar: DataFrame, people: DataFrame, access_log: DataFrame, co
     """All rewrites of one erasure run: people, consents, access log and one audit entry per subject."""
     subjects = request_subjects(dsar, "erasure", exclude_rejected=True)
     when = F.lit(erased_at).cast("timestamp") if erased_at is not None else F.current_timestamp()
-    marked = subjects.select(F.col("person_id").alias("_subject"), F.lit(True).alias("_erase"))
-    p = people.join(marked, clean_id("person_id") == F.col("_subject"), "left")
-    erase = F.coalesce(F.col("_erase"), F.lit(False))
-    people_out = p.select(*[
-        F.when(erase, F.concat(F.lit("ANON_"), F.substring(clean_id("person_id"), -4, 4))).otherwise(F.col(c)).alias(c)
-        if c == "person_id" else
-        F.when(erase, F.lit("REDACTED")).otherwise(F.col(c)).alias(c) if c == "full_name" else
-        F.when(erase, _masked(c)).otherwise(F.col(c)).alias(c) if c in ("badge_id", "employee_id") else F.col(c)
-        for c in people.columns])
-    c = consents.join(marked, clean_id("user_id") == F.col("_subject"), "left")
-    consents_out = c.select(*[
-        F.when(erase, F.lit(False)).otherwise(F.col(n)).alias(n) if n == "is_active" else
-        F.when(erase, F.coalesce(F.col(n), when)).otherwise(F.col(n)).alias(n) if n == "withdrawn_timestamp" else
-        F.col(n) for n in consents.columns])
+    p, erase_p = _mark_subjects(people, "person_id", subjects)
+    people_out = _rewrite(p, erase_p, {"person_id": _pseudonym("person_id"), "full_name": F.lit("REDACTED"),
+                                       "badge_id": _masked("badge_id"), "employee_id": _masked("employee_id")})
+    c, erase_c = _mark_subjects(consents, "user_id", subjects)
+    consents_out = _rewrite(c, erase_c, {"is_active": F.lit(False),
+                                         "withdrawn_timestamp": F.coalesce(F.col("withdrawn_timestamp"), when)})
     audit = subjects.select(F.expr("uuid()").alias("id"), when.alias("ts"), F.lit("svc-erasure").alias("actor_user_id"),
                             F.col("person_id").alias("target_user_id"), F.lit("erasure").alias("action_type"),
                             F.lit("person").alias("resource_type"), F.col("person_id").alias("resource_id"))
-    return {"people": people_out, "consent_log": consents_out,
+    return {"people": people_out.select(*people.columns), "consent_log": consents_out.select(*consents.columns),
             "access_log": erase_access_log(access_log, subjects), "audit_log": audit}

@@ -41,3 +41,20 @@ def test_subject_export_documents(spark, sf_dir, scratch):
         assert all(e.event_id for e in r.events)
     write_subject_documents(docs, scratch + "/docs")
     assert spark.read.json(scratch + "/docs").count() == subjects
+
+
+def test_erasure_rewrites_every_table(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from portcullis.operators.compliance import erase_subjects, request_subjects
+    from portcullis.plans.load import table
+    dsar = table(spark, sf_dir, "dsar_requests")
+    out = erase_subjects(dsar, table(spark, sf_dir, "people"), table(spark, sf_dir, "access_log"),
+                         table(spark, sf_dir, "consent_log"), erased_at="2025-04-07 00:00:00")
+    subjects = {r.person_id for r in request_subjects(dsar, "erasure", exclude_rejected=True).collect()}
+    assert out["audit_log"].count() == len(subjects)
+    people = out["people"].collect()
+    assert not any(r.person_id.strip().upper() in subjects for r in people)
+    consents = out["consent_log"].where(F.col("user_id").isin(*subjects) if subjects else F.lit(False)).collect()
+    assert all(not r.is_active and r.withdrawn_timestamp is not None for r in consents)
+    assert out["access_log"].count() == table(spark, sf_dir, "access_log").count()
