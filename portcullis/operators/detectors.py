@@ -103,7 +103,7 @@ def unusual_hours(events: DataFrame, threshold: float = 2.0) -> DataFrame:
     n_hours = hours.select(F.count("*")).scalar()
     mean = hours.select(F.avg("events")).scalar()
     sd = hours.select(F.stddev_pop("events")).scalar()
-    z = (F.col("events") - mean) / sd
+    z = F.try_divide(F.col("events") - mean, sd)
     return (hours.where((total >= 5) & (n_hours >= 2) & (sd > 0))
             .withColumn("z_score", z).where(F.abs(F.col("z_score")) > limit))
 

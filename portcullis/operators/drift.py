@@ -42,8 +42,8 @@ def psi(values: DataFrame, bins: int = 10) -> DataFrame:
     all_bins = ranges.select("column_name", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     full = all_bins.join(counts, ["column_name", "bin"], "left").fillna(0, ["base", "live"])
     totals = Window.partitionBy("column_name")
-    shares = full.select("column_name", (F.col("base") / F.sum("base").over(totals)).alias("b"),
-                         (F.col("live") / F.sum("live").over(totals)).alias("l"))
+    shares = full.select("column_name", F.try_divide(F.col("base"), F.sum("base").over(totals)).alias("b"),
+                         F.try_divide(F.col("live"), F.sum("live").over(totals)).alias("l"))
     fixed = shares.select("column_name", *[F.when((F.col(c) == 0) | F.col(c).isNull(), ZERO_SHARE)
                                            .otherwise(F.col(c)).alias(c) for c in ("b", "l")])
     return fixed.groupBy("column_name").agg(F.sum((F.col("l") - F.col("b")) * F.log(F.col("l") / F.col("b")))
@@ -56,7 +56,8 @@ def ks_wasserstein(values: DataFrame) -> DataFrame:
     totals = counts.groupBy("column_name").agg(F.sum("base").alias("nb"), F.sum("live").alias("nl"))
     upto = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     cdf = (counts.join(totals, "column_name")
-           .withColumn("gap", F.abs(F.sum("base").over(upto) / F.col("nb") - F.sum("live").over(upto) / F.col("nl")))
+           .withColumn("gap", F.abs(F.try_divide(F.sum("base").over(upto), F.col("nb"))
+                                   - F.try_divide(F.sum("live").over(upto), F.col("nl"))))
            .withColumn("next_v", F.lead("v").over(Window.partitionBy("column_name").orderBy("v"))))
     return cdf.groupBy("column_name").agg(
         F.max("gap").alias("ks"),
@@ -124,16 +125,16 @@ def ab_evaluation(people: DataFrame, events: DataFrame, alpha: float = 0.05, min
                             for v in ("control", "treatment") for c in ("n", "g", "hn", "hm", "hv")])
     n_c, n_t, g_c, g_t = F.col("n_c"), F.col("n_t"), F.col("g_c"), F.col("g_t")
     total, granted_all = n_c + n_t, g_c + g_t
-    cells = [(g_c, n_c * granted_all / total), (n_c - g_c, n_c * (total - granted_all) / total),
-             (g_t, n_t * granted_all / total), (n_t - g_t, n_t * (total - granted_all) / total)]
-    chi2 = sum((F.pow(F.greatest(F.abs(o - e) - 0.5, F.lit(0.0)), 2) / e for o, e in cells), F.lit(0.0))
-    se2 = F.col("hv_t") / F.col("hn_t") + F.col("hv_c") / F.col("hn_c")
-    t = (F.col("hm_t") - F.col("hm_c")) / F.sqrt(se2)
-    dof = F.pow(se2, 2) / (F.pow(F.col("hv_t") / F.col("hn_t"), 2) / (F.col("hn_t") - 1)
-                           + F.pow(F.col("hv_c") / F.col("hn_c"), 2) / (F.col("hn_c") - 1))
+    cells = [(g_c, F.try_divide(n_c * granted_all, total)), (n_c - g_c, F.try_divide(n_c * (total - granted_all), total)),
+             (g_t, F.try_divide(n_t * granted_all, total)), (n_t - g_t, F.try_divide(n_t * (total - granted_all), total))]
+    chi2 = sum((F.try_divide(F.pow(F.greatest(F.abs(o - e) - 0.5, F.lit(0.0)), 2), e) for o, e in cells), F.lit(0.0))
+    se2 = F.try_divide(F.col("hv_t"), F.col("hn_t")) + F.try_divide(F.col("hv_c"), F.col("hn_c"))
+    t = F.try_divide(F.col("hm_t") - F.col("hm_c"), F.sqrt(se2))
+    dof = F.try_divide(F.pow(se2, 2), F.try_divide(F.pow(F.try_divide(F.col("hv_t"), F.col("hn_t")), 2), F.col("hn_t") - 1)
+                       + F.try_divide(F.pow(F.try_divide(F.col("hv_c"), F.col("hn_c")), 2), F.col("hn_c") - 1))
     rows = wide.select(F.explode(F.array(
-        F.struct(F.lit("grant_rate").alias("metric"), (g_c / n_c).alias("control_value"),
-                 (g_t / n_t).alias("treatment_value"), n_c.alias("n_control"), n_t.alias("n_treatment"),
+        F.struct(F.lit("grant_rate").alias("metric"), F.try_divide(g_c, n_c).alias("control_value"),
+                 F.try_divide(g_t, n_t).alias("treatment_value"), n_c.alias("n_control"), n_t.alias("n_treatment"),
                  chi2.alias("statistic"), F.lit(None).cast("double").alias("dof")),
         F.struct(F.lit("hold_time").alias("metric"), F.col("hm_c").alias("control_value"),
                  F.col("hm_t").alias("treatment_value"), F.col("hn_c").alias("n_control"),

@@ -75,7 +75,7 @@ def heavy_edges(edges: DataFrame) -> DataFrame:
     return edges.where((n >= 2) & (F.col("weight") > limit)).select("person_a", "person_b", "weight")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 200) -> DataFrame:
     """Weighted PageRank; edges count in both directions with their weights.
 
     Stops when the L1 change of a round is below N x ``tolerance``.

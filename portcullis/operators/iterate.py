@@ -28,7 +28,7 @@ class Outcome:
 
 
 def iterate(initial: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float,
-            max_rounds: int, checkpoint_every: int = 2) -> Outcome:
+            max_rounds: int, checkpoint_every: int = 4) -> Outcome:
     """Apply ``step`` until the summed ``_delta`` column it adds is at most ``tolerance``.
 
     ``step`` receives the state without ``_delta`` and returns the new

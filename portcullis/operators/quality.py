@@ -22,13 +22,13 @@ def data_quality_report(access_log: DataFrame, field: str = "door_held_open_time
     mean, sd = totals.select("mean").scalar(), totals.select("sd").scalar()
     outliers = access_log.where(F.col(field).isNotNull()).agg(
         F.avg(F.when((sd > 0) & (F.abs(F.col(field) - mean) > 3 * sd), 1.0).otherwise(0.0)).alias("r"))
-    missing = F.col("null_cells") / (F.col("rows") * len(columns))
+    missing = F.try_divide(F.col("null_cells"), F.col("rows") * len(columns))
     duplicates = F.col("rows") - distinct_rows
     outlier_ratio = F.coalesce(outliers.select("r").scalar(), F.lit(0.0))
     return totals.select(
         "rows", missing.alias("missing_ratio"), duplicates.alias("duplicate_rows"),
         outlier_ratio.alias("outlier_ratio"),
-        F.greatest(F.lit(0.0), 100 - 100 * missing - 10 * duplicates / F.col("rows")).alias("quality_score"),
+        F.greatest(F.lit(0.0), 100 - 100 * missing - 10 * F.try_divide(duplicates, F.col("rows"))).alias("quality_score"),
         (missing > 0.1).alias("missing_alert"), (outlier_ratio > 0.01).alias("outlier_alert"))
 
 

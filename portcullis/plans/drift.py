@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import drift as DR
-from portcullis.plans.load import events, table, with_events_sql
+from portcullis.plans.load import events, shared_events, table, with_events_sql
+
+DRIFT_COLUMNS = ("ts", "access_result", "door_held_open_time")
 
 
 def drift_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return DR.drift_metrics(events(spark, base_dir))
+    return DR.drift_metrics(shared_events(spark, base_dir, DRIFT_COLUMNS))
 
 
 def drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return DR.drift_alerts(DR.drift_metrics(events(spark, base_dir)))
+    return DR.drift_alerts(DR.drift_metrics(shared_events(spark, base_dir, DRIFT_COLUMNS)))
 
 
 _MONITORED_SQL = """

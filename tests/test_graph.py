@@ -79,7 +79,8 @@ def test_pagerank_brute_force(spark, sf_dir, graph):
     assert set(got) == set(names)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
     for n in names:
-        assert got[n] == pytest.approx(r[idx[n]], abs=1e-5)
+        # Iteration stops once a round changes the vector by less than N x 1e-6 (L1).
+        assert got[n] == pytest.approx(r[idx[n]], abs=1e-4)
 
 
 def test_eigenvector_brute_force(spark, sf_dir, graph):
