@@ -45,49 +45,68 @@ def door_entry_exit_flags(doors: DataFrame) -> DataFrame:
                         name.contains("exit").alias("is_exit"))
 
 
-# Name words that mark doors with special handling.
-SPECIAL_WORDS = ("emergency", "server", "vault", "lab", "loading", "roof", "parking", "elevator", "lobby",
-                 "stair", "data", "executive")
+# Special door kinds and the name words (English and Japanese) that mark them.
+SPECIAL_KINDS = {
+    "emergency": ("fire exit", "emergency", "stairwell", "非常口", "非常"),
+    "elevator": ("elevator", "lift", "エレベーター"),
+    "parking": ("parking", "駐車場"),
+    "loading": ("loading dock", "loading"),
+    "turnstile": ("turnstile", "ゲート"),
+    "entrance": ("entrance", "入口", "玄関"),
+    "restricted": ("server room", "server", "vault", "lab door", "lab", "data center", "サーバー", "金庫", "研究室"),
+}
+# Japanese building names and the English word used for them.
+BUILDING_WORDS = {"本館": "main", "東棟": "east", "西棟": "west", "北棟": "north", "南棟": "south", "新館": "annex"}
+
+
+def _first_int(name: F.Column, patterns: list[tuple[str, int]]) -> F.Column:
+    """The first pattern that matches gives its group 1 as an int, times the sign."""
+    out = None
+    for pattern, sign in patterns:
+        found = F.regexp_extract(name, pattern, 1)
+        value = F.when(found != "", found.cast("int") * sign)
+        out = value if out is None else F.coalesce(out, value)
+    return out
 
 
 def door_attribute_inference(doors: DataFrame) -> DataFrame:
     """Building, floor, security level 1-10 and special flags from the free-text door name.
 
-    The name is normalised (NFKC folds full-width letters, lower case, single
-    spaces) before reading: floor from 'B2' / 'basement 2' (negative),
-    'G' / 'ground' / 'lobby' (0), 'floor 3' / '3F' / '3rd floor' / 'L3' or a
-    leading 'N-' room number; building from 'building X' / 'bldg X' /
-    'tower X'; security level from critical words, else the door's required
-    clearance, clamped to 1-10.
+    The name is normalised first: NFKC (full-width letters and digits fold to
+    ASCII), lower case, underscores as spaces, single spaces, trimmed.
+    Floors: 'level -2', 'floor 13', '8f' / 'f6', '8階', 'l14', basements 'b1'
+    (negative), ground 'g' (0), or the leading number of a 'floor-room' code
+    such as '12-15'.  Building: 'bldg b' / 'building b', a Japanese building
+    word, else the facility.  Security level: restricted rooms (server, vault,
+    lab) at least 8, else the door's required clearance, clamped to 1-10.
     """
     from portcullis.functions.text import nfkc
-    name = F.lower(F.regexp_replace(F.trim(nfkc(F.col("door_name"))), r"\s+", " "))
-    basement = F.regexp_extract(name, r"\b(?:b|basement ?|sub-?level ?)(\d+)\b", 1)
-    numbered = F.coalesce(
-        F.nullif(F.regexp_extract(name, r"\b(?:floor|level|lvl|l)\s?(\d+)\b", 1), F.lit("")),
-        F.nullif(F.regexp_extract(name, r"\b(\d+)(?:f|st|nd|rd|th)?\s?(?:floor|fl)\b", 1), F.lit("")),
-        F.nullif(F.regexp_extract(name, r"\b(\d+)f\b", 1), F.lit("")),
-        F.nullif(F.regexp_extract(name, r"\b(\d+)-\d+\b", 1), F.lit("")),
-        F.nullif(F.regexp_extract(name, r"(\d+)階", 1), F.lit("")))
-    ground = name.rlike(r"\b(ground|lobby|g)\b|地上|1階")
-    floor_from_name = (F.when(basement != "", -basement.cast("int"))
-                       .when(numbered.isNotNull(), numbered.cast("int"))
-                       .when(ground, F.lit(0)))
-    floor_column = (F.when(F.upper(F.trim("floor")).startswith("B"),
-                           -F.regexp_extract(F.col("floor"), r"(\d+)", 1).cast("int"))
-                    .when(F.upper(F.trim("floor")) == "G", F.lit(0))
-                    .otherwise(F.col("floor").cast("int")))
-    building = F.nullif(F.regexp_extract(name, r"\b(?:building|bldg|tower|block)\s?([a-z0-9]+)\b", 1), F.lit(""))
-    critical = name.rlike(r"vault|server|data ?cent|secure|restricted|armory|pharmacy|cash|金庫|サーバ")
-    level = F.least(F.lit(10), F.greatest(F.lit(1), F.when(critical, F.greatest(F.lit(8), F.col("required_clearance")))
-                                          .otherwise(F.coalesce(F.col("required_clearance"), F.lit(1)))))
-    flags = F.array_compact(F.array(*[F.when(name.contains(w), F.lit(w)) for w in SPECIAL_WORDS]))
+    name = F.trim(F.regexp_replace(F.regexp_replace(F.lower(nfkc(F.col("door_name"))), "_", " "), r"\s+", " "))
+    floor = F.coalesce(
+        _first_int(name, [(r"level (-?\d+)", 1), (r"floor (\d+)", 1), (r"(\d+)階", 1), (r"\b(\d+)f\b", 1),
+                          (r"\bf(\d+)\b", 1), (r"\bl(-?\d+)\b", 1), (r"\bb(\d+)(?:-\d+)?\b", -1),
+                          (r"basement (\d+)", -1)]),
+        F.when(name.rlike(r"\bg(-\d+)?\b|ground|地上"), F.lit(0)),
+        _first_int(name, [(r"\b(\d+)-\d+\b", 1)]))
+    building = F.regexp_extract(name, r"\b(?:bldg|building|tower)\.? ([a-z0-9]+)\b", 1)
+    japanese = None
+    for word, english in BUILDING_WORDS.items():
+        hit = F.when(name.contains(word), F.lit(english))
+        japanese = hit if japanese is None else F.coalesce(japanese, hit)
+    kinds = {kind: F.lit(False) for kind in SPECIAL_KINDS}
+    for kind, words in SPECIAL_KINDS.items():
+        for word in words:
+            kinds[kind] = kinds[kind] | name.contains(word)
+    restricted = kinds["restricted"]
+    level = F.when(restricted, F.greatest(F.lit(8), F.coalesce("required_clearance", F.lit(1)))).otherwise(
+        F.coalesce("required_clearance", F.lit(1)))
+    flags = F.array_compact(F.array(*[F.when(cond, F.lit(kind)) for kind, cond in kinds.items()]))
     return doors.select(
-        "door_id", "door_name", F.coalesce(building, F.col("facility_id")).alias("building"),
-        F.coalesce(floor_from_name, floor_column).alias("floor"),
-        level.cast("int").alias("security_level"),
-        critical.alias("is_high_security"),
-        name.rlike(r"emergency|fire|非常").alias("is_emergency"),
+        "door_id", "door_name",
+        F.coalesce(F.nullif(building, F.lit("")), japanese, F.col("facility_id")).alias("building"),
+        floor.alias("floor"),
+        F.least(F.lit(10), F.greatest(F.lit(1), level)).cast("int").alias("security_level"),
+        restricted.alias("is_high_security"), kinds["emergency"].alias("is_emergency"),
         flags.alias("special_flags"))
 
 

@@ -64,3 +64,19 @@ def test_entity_resolution_members_sorted(spark, sf_dir):
     for r in P.entity_resolution(spark, sf_dir).collect():
         assert r.members == sorted(r.members) and r.canonical_id == r.members[0]
         assert r.confidence == pytest.approx(min(1.0, 0.8 + 0.1 * (len(r.members) - 1)))
+
+
+def test_door_floor_inference_agrees_with_floor_column(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from portcullis.plans.load import table
+    inferred = P.door_attribute_inference(spark, sf_dir).withColumnRenamed("floor", "inferred")
+    doors = table(spark, sf_dir, "doors").select("door_id", "floor")
+    truth = (F.when(F.upper(F.trim("floor")).startswith("B"), -F.regexp_extract("floor", r"(\d+)", 1).cast("int"))
+             .when(F.upper(F.trim("floor")) == "G", 0).otherwise(F.col("floor").cast("int")))
+    rows = (inferred.join(doors, "door_id").withColumn("truth", truth)
+            .where(F.col("truth").isNotNull() & F.col("inferred").isNotNull()))
+    share, n = rows.agg(F.avg((F.col("truth") == F.col("inferred")).cast("double")), F.count("*")).first()
+    assert n > 500 and share >= 0.95
+    levels = [r.security_level for r in inferred.select("security_level").collect()]
+    assert all(1 <= v <= 10 for v in levels)
