@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.functions.events import normalized_result, result_word
+from portcullis.functions.events import normalized_result
 
 # The same definition for DuckDB over the landed table, used to check jobs.
 CANONICAL_EVENTS_SQL = r"""
@@ -55,13 +55,10 @@ def canonical_events(access_log: DataFrame) -> DataFrame:
 
 def quarantined_rows(access_log: DataFrame) -> DataFrame:
     """Every landed row (repeats kept) whose result is not recognised, with the reason."""
-    word = result_word("access_result")
-    recognised = normalized_result("access_result").isNotNull()
-    return (access_log.where(~recognised | F.col("access_result").isNull())
+    empty = F.coalesce(F.trim("access_result"), F.lit("")) == ""
+    return (access_log.where(normalized_result("access_result").isNull())
             .select("event_id", "access_result", "source", "ingested_at",
-                    F.when(F.coalesce(F.trim("access_result"), F.lit("")) == "", "empty_result")
-                    .otherwise("unknown_result").alias("reason"))
-            .where(word.isNull() | ~word.isin("granted", "success", "allow", "denied", "failure", "rejected")))
+                    F.when(empty, "empty_result").otherwise("unknown_result").alias("reason")))
 
 
 QUARANTINED_ROWS_SQL = r"""

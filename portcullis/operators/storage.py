@@ -18,6 +18,10 @@ from portcullis.operators.canonical import canonical_events, first_arrivals, qua
 from portcullis.sources.tables import SCHEMAS
 
 REQUIRED_LOG_COLUMNS = ("event_id", "ts", "access_result", "ingested_at")
+CANONICAL_TABLE_COLUMNS = (
+    "event_id", "ts", "event_date", "person_id", "door_id", "facility_id", "badge_id", "access_result", "access_code",
+    "badge_status", "door_held_open_time", "entry_without_badge", "device_status", "hour_of_day", "day_of_week",
+    "is_after_hours", "fingerprint")
 EXPORT_COLUMNS = ("event_id", "ts", "person_id", "door_id", "access_result")
 
 

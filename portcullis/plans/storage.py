@@ -19,9 +19,7 @@ from portcullis.sources.tables import table_path
 def event_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "event_file_ingest")
     ST.ingest_files(spark, table_path(base_dir, "access_log"), table(spark, base_dir, "doors"), out)
-    result = spark.read.parquet(os.path.join(out, "events"))
-    return result.select(*[c for c in ST.canonical_event_table(table(spark, base_dir, "access_log"),
-                                                               table(spark, base_dir, "doors")).columns])
+    return spark.read.parquet(os.path.join(out, "events")).select(*ST.CANONICAL_TABLE_COLUMNS)
 
 
 EVENT_FILE_INGEST_SQL = with_events_sql("""

@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from portcullis.operators import graph as G
+from portcullis.operators.dimensions import latest_people
 from portcullis.plans import graph as P
+from portcullis.plans.load import table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -154,10 +156,9 @@ def test_components_and_paths(spark, sf_dir, graph):
 def test_risk_max_never_below_own(spark, sf_dir, graph):
     _, adj = graph
     rows = {r.person_id: r.risk for r in P.risk_propagation_max(spark, sf_dir).collect()}
-    people = {r.person_id: r.risk for r in G.initial_risk(
-        spark.createDataFrame([(v,) for v in adj], "person_id string"),
-        __import__("portcullis.operators.dimensions", fromlist=["x"]).latest_people(
-            __import__("portcullis.plans.load", fromlist=["x"]).table(spark, sf_dir, "people"))).collect()}
+    nodes = spark.createDataFrame([(v,) for v in adj], "person_id string")
+    people = {r.person_id: r.risk for r in
+              G.initial_risk(nodes, latest_people(table(spark, sf_dir, "people"))).collect()}
     expected = {}
     for u, r0 in people.items():
         if r0 <= 0:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from portcullis.plans import streams as S
@@ -33,8 +34,7 @@ def test_stream_final_table_matches_sql(spark, sf_dir, job, sql):
 def _land_in_arrival_order(spark, sf_dir, folder, parts):
     """Split the landed log into ``parts`` files by arrival time, as a landing zone would hold them."""
     log = table(spark, sf_dir, "access_log")
-    ranked = log.withColumn("_slice", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ingested_at", "event_id")))
+    ranked = log.withColumn("_slice", F.ntile(parts).over(Window.orderBy("ingested_at", "event_id")))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"slice-{i:03d}")
