@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,31 +44,37 @@ def _as_text(col: str, dtype: T.DataType) -> F.Column:
 def column_profile(df: DataFrame, top_k: int = 10) -> DataFrame:
     """Type, nulls, exact distinct count, numeric range and top values of every column.
 
-    One pass computes the counts of all columns; the top values of each
-    non-numeric column come from a distributed top-k over its value counts.
+    All columns are unpivoted to (column, value as text) once and counted per
+    distinct value; that aggregate is persisted and answers null and distinct
+    counts, while each non-numeric column's top values come from a
+    distributed top-k over its value counts.  Numeric ranges come from one
+    aggregate over the table.
     """
     fields = df.schema.fields
-    agg = df.agg(*[F.count(F.when(F.col(f.name).isNull(), 1)).alias(f"{f.name}__nulls") for f in fields],
-                 *[F.count_distinct(f.name).alias(f"{f.name}__distinct") for f in fields],
-                 *[F.avg(f.name).cast("double").alias(f"{f.name}__mean") for f in fields if isinstance(f.dataType, NUMERIC)],
-                 *[F.min(f.name).cast("double").alias(f"{f.name}__min") for f in fields if isinstance(f.dataType, NUMERIC)],
-                 *[F.max(f.name).cast("double").alias(f"{f.name}__max") for f in fields if isinstance(f.dataType, NUMERIC)])
+    numeric = [f.name for f in fields if isinstance(f.dataType, NUMERIC)]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType).alias("value")) for f in fields]))
+        .alias("cell")).select("cell.*")
+    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    per_column = counts.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    ranges = df.agg(*[F.struct(F.avg(c).cast("double").alias("mean"), F.min(c).cast("double").alias("min"),
+                               F.max(c).cast("double").alias("max")).alias(c) for c in numeric]) if numeric else None
     rows = []
     for f in fields:
-        numeric = isinstance(f.dataType, NUMERIC)
-        if numeric:
+        if f.name in numeric:
             tops = F.lit(None).cast("array<string>")
-            stats = [F.col(f"{f.name}__mean"), F.col(f"{f.name}__min"), F.col(f"{f.name}__max")]
+            stats = [ranges.select(F.col(f"`{f.name}`.{k}")).scalar() for k in ("mean", "min", "max")]
         else:
-            counts = df.groupBy(_as_text(f.name, f.dataType).alias("value")).agg(F.count("*").alias("n"))
-            tops = top_values(counts, "value", "n", top_k)
+            tops = top_values(counts.where(F.col("column_name") == f.name), "value", "n", top_k)
             stats = [F.lit(None).cast("double")] * 3
         rows.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                             F.col(f"{f.name}__nulls").alias("null_count"),
-                             F.col(f"{f.name}__distinct").alias("distinct_count"),
                              stats[0].alias("mean"), stats[1].alias("min"), stats[2].alias("max"),
                              tops.alias("top_values")))
-    return agg.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    described = per_column.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    return described.join(per_column, "column_name").select(
+        "column_name", "data_type", "null_count", "distinct_count", "mean", "min", "max", "top_values")
 
 
 def event_validation_issues(access_log: DataFrame, doors: DataFrame,
