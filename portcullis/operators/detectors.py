@@ -191,3 +191,21 @@ def audit_source_anomalies(audit: DataFrame, recent_days: int = 30) -> DataFrame
         "id", "ts", "actor_user_id", "source_ip", F.col("actor_n").isNotNull().alias("actor_seen"),
         (F.col("source_ip").isNull() | F.col("ip_n").isNotNull()).alias("ip_seen"),
         F.when(unseen, 1.0).otherwise(1.0 - familiar).alias("anomaly_score"), unseen.alias("is_anomaly"))
+
+
+def context_modifier(storm: Column, nearby_events: Column, sentiment: Column) -> Column:
+    """Multiplier from context: a storm adds 0.1, each nearby event 0.05 (at most 0.2), sentiment -1..1 adds
+    minus a tenth of it (negative mood raises risk)."""
+    return (1.0 + F.when(storm, 0.1).otherwise(0.0) + F.least(F.lit(0.2), 0.05 * F.coalesce(nearby_events, F.lit(0)))
+            - 0.1 * F.coalesce(sentiment, F.lit(0.0)))
+
+
+def risk_score(anomaly: Column, pattern: Column, behaviour: Column, modifier: Column | None = None,
+               clamp: bool = False) -> Column:
+    """Mean of the three part scores times the context modifier, rounded half-even to 2 decimals."""
+    score = (F.coalesce(anomaly, F.lit(0.0)) + F.coalesce(pattern, F.lit(0.0)) + F.coalesce(behaviour, F.lit(0.0))) / 3.0
+    if modifier is not None:
+        score = score * modifier
+    if clamp:
+        score = F.least(F.lit(100.0), F.greatest(F.lit(0.0), score))
+    return F.bround(score, 2)

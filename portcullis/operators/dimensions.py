@@ -123,3 +123,22 @@ def entity_resolution(people: DataFrame) -> DataFrame:
     grouped = pairs.groupBy("name_key").agg(F.array_sort(F.collect_list("person_id")).alias("members"))
     return grouped.select("name_key", F.col("members")[0].alias("canonical_id"), "members",
                           F.least(F.lit(1.0), 0.8 + 0.1 * (F.size("members") - 1)).alias("confidence"))
+
+
+def door_layout_counts(attributes: DataFrame) -> DataFrame:
+    """Doors per (building, floor, security level) with each group's share of all doors."""
+    counts = attributes.groupBy("building", "floor", "security_level").agg(F.count("*").alias("doors"))
+    total = attributes.select(F.count("*")).scalar()
+    return counts.withColumn("share", F.col("doors") / total)
+
+
+def apply_resolution(edges: DataFrame, mapping: DataFrame, min_score: float = 0.8,
+                     columns: tuple[str, ...] = ("src", "dst")) -> DataFrame:
+    """Replace ids by their resolved id where the resolution score exceeds ``min_score``."""
+    chosen = mapping.where(F.col("score") > min_score).select("from_id", "to_id")
+    out = edges
+    for col in columns:
+        m = chosen.select(F.col("from_id").alias(f"_{col}_from"), F.col("to_id").alias(f"_{col}_to"))
+        out = (out.join(m, out[col] == m[f"_{col}_from"], "left")
+               .withColumn(col, F.coalesce(F.col(f"_{col}_to"), F.col(col))).drop(f"_{col}_from", f"_{col}_to"))
+    return out

@@ -162,3 +162,36 @@ def fairness_metrics(tickets: DataFrame, people: DataFrame, cutoff: int = 50) ->
     acc_gap = groups.select(F.max("accuracy") - F.min("accuracy")).scalar()
     sel_gap = groups.select(F.max("selection_rate") - F.min("selection_rate")).scalar()
     return groups.unionByName(overall).select("*", acc_gap.alias("accuracy_gap"), sel_gap.alias("selection_gap"))
+
+
+def classification_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                           group: str | None = None) -> DataFrame:
+    """Accuracy, precision and recall of 0/1 predictions, overall or per group."""
+    y, p = F.col(label).cast("int"), F.col(prediction).cast("int")
+    aggs = [F.count("*").alias("n"), F.avg((y == p).cast("double")).alias("accuracy"),
+            F.try_divide(F.sum(y * p), F.sum(p)).cast("double").alias("precision"),
+            F.try_divide(F.sum(y * p), F.sum(y)).cast("double").alias("recall")]
+    return scored.groupBy(group).agg(*aggs) if group else scored.agg(*aggs)
+
+
+def metric_regression(current: DataFrame, baseline: DataFrame, tolerance: float = 0.05,
+                      relative: bool = False) -> DataFrame:
+    """Metrics of a model version against the previous one: flagged when they drop beyond ``tolerance``."""
+    names = ("accuracy", "precision", "recall")
+    pairs = current.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("current"))
+                                               for m in names])).alias("c")).select("c.*")
+    base_pairs = baseline.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("baseline"))
+                                                     for m in names])).alias("b")).select("b.*")
+    drop = F.col("baseline") - F.col("current")
+    limit = F.col("baseline") * tolerance if relative else F.lit(tolerance)
+    return pairs.join(base_pairs, "metric").withColumn("regressed", drop > limit)
+
+
+def threshold_drift(values: DataFrame, value: str, threshold: str, tolerance: float = 0.1,
+                    ratio_limit: float = 1.2) -> DataFrame:
+    """Prediction drift (mean |value - threshold| above ``tolerance``) and ratio drift (any value / threshold > limit)."""
+    return values.agg(
+        F.avg(F.abs(F.col(value) - F.col(threshold))).alias("mean_gap"),
+        F.max(F.try_divide(F.col(value), F.col(threshold))).alias("max_ratio")).select(
+        "mean_gap", "max_ratio", (F.col("mean_gap") > tolerance).alias("prediction_drift"),
+        (F.col("max_ratio") > ratio_limit).alias("ratio_drift"))

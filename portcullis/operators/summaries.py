@@ -240,28 +240,11 @@ def facility_local_hours(events: DataFrame, doors: DataFrame, facilities: DataFr
 
 
 def door_hold_percentiles(events: DataFrame, doors: DataFrame, percents: tuple[int, ...] = (95, 99)) -> DataFrame:
-    """Nearest-rank percentiles of hold-open time per door type.
-
-    Values are first counted per distinct value, so the ordered window runs
-    over distinct values of a door type, not over its raw events.
-    """
+    """Nearest-rank percentiles of hold-open time (non-negative values) per door type."""
     values = (events.where(F.col("door_held_open_time") >= 0)
               .join(doors.select("door_id", "door_type"), "door_id")
-              .select("door_type", F.col("door_held_open_time").alias("v")))
-    stats = values.groupBy("door_type").agg(F.count("*").alias("n"), F.avg("v").alias("mean"),
-                                             F.min("v").alias("min"), F.max("v").alias("max"))
-    counts = values.groupBy("door_type", "v").agg(F.count("*").alias("c"))
-    upto = Window.partitionBy("door_type").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = counts.withColumn("cum", F.sum("c").over(upto)).join(stats.select("door_type", "n"), "door_type")
-    picks = []
-    for p in percents:
-        position = F.least(F.floor(F.col("n") * p / 100), F.col("n") - 1)
-        picks.append(cumulative.where(F.col("cum") > position).groupBy("door_type")
-                     .agg(F.min("v").alias(f"p{p}")))
-    out = stats
-    for pick in picks:
-        out = out.join(pick, "door_type")
-    return out.select("door_type", "n", "mean", "min", "max", *[f"p{p}" for p in percents])
+              .select("door_type", "door_held_open_time"))
+    return metric_summary(values, "door_type", "door_held_open_time", percents)
 
 
 def column_selectivity(events: DataFrame, columns: tuple[str, ...] = (
@@ -276,3 +259,22 @@ def column_selectivity(events: DataFrame, columns: tuple[str, ...] = (
         "s.column_name", "s.distinct_values", "rows",
         (F.col("s.distinct_values") / F.col("rows")).alias("selectivity"),
         (F.col("s.distinct_values") / F.col("rows") > 0.1).alias("high_selectivity"))
+
+
+def metric_summary(values: DataFrame, key: str, value: str, percents: tuple[int, ...] = (95, 99)) -> DataFrame:
+    """Per key: count, mean, min, max and nearest-rank percentiles (value at position floor(n * p / 100)).
+
+    Values are counted per distinct value first, so the ordered window runs
+    over distinct values of a key, not over raw rows.
+    """
+    v = values.select(F.col(key).alias("_k"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    stats = v.groupBy("_k").agg(F.count("*").alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"),
+                                F.max("v").alias("max"))
+    counts = v.groupBy("_k", "v").agg(F.count("*").alias("c"))
+    upto = Window.partitionBy("_k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = counts.withColumn("cum", F.sum("c").over(upto)).join(stats.select("_k", "n"), "_k")
+    out = stats
+    for p in percents:
+        position = F.least(F.floor(F.col("n") * p / 100), F.col("n") - 1)
+        out = out.join(cumulative.where(F.col("cum") > position).groupBy("_k").agg(F.min("v").alias(f"p{p}")), "_k")
+    return out.select(F.col("_k").alias(key), "n", "mean", "min", "max", *[f"p{p}" for p in percents])
