@@ -9,8 +9,15 @@ from portcullis.operators.canonical import canonical_events
 from portcullis.sources.tables import read_table
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Jobs define days and hours in UTC; make the session agree."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical events of the landed access log in ``base_dir``."""
+    ensure_utc(spark)
     return canonical_events(read_table(spark, base_dir, "access_log"))
 
 
@@ -25,6 +32,7 @@ def shared_events(spark: SparkSession, base_dir: str, columns: tuple[str, ...])
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, base_dir, name)
 
 
