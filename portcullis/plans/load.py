@@ -21,6 +21,21 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     return canonical_events(read_table(spark, base_dir, "access_log"))
 
 
+def events_from_table(spark: SparkSession, table_dir: str, start=None, end=None) -> DataFrame:
+    """Canonical events from a table written by file ingest (partitioned by event_date).
+
+    Date bounds become partition filters, so only the needed days are read.
+    """
+    from pyspark.sql import functions as F
+    ensure_utc(spark)
+    rows = spark.read.parquet(table_dir)
+    if start is not None:
+        rows = rows.where(F.col("event_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(F.col("event_date") <= F.lit(end).cast("date"))
+    return rows
+
+
 def shared_events(spark: SparkSession, base_dir: str, columns: tuple[str, ...]) -> DataFrame:
     """Canonical events projected to ``columns`` and persisted (memory, then disk).
 

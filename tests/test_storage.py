@@ -61,3 +61,16 @@ def test_export_requires_columns(spark, sf_dir, scratch):
     with pytest.raises(ValueError):
         ST.export_events(spark, table(spark, sf_dir, "access_log").drop("door_id"), table(spark, sf_dir, "doors"),
                          scratch)
+
+
+def test_reports_from_ingested_table(spark, sf_dir, scratch):
+    from portcullis.operators.summaries import daily_trend
+    from portcullis.plans.load import events, events_from_table
+    out = os.path.join(scratch, "ingested")
+    ST.ingest_files(spark, os.path.join(sf_dir, "access_log.parquet"), table(spark, sf_dir, "doors"), out)
+    from_table = events_from_table(spark, os.path.join(out, "events"), "2025-02-01", "2025-02-28")
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_date" in plan
+    direct = events(spark, sf_dir).where(F.col("ts").between("2025-02-01", "2025-02-28 23:59:59.999999"))
+    got = sorted(tuple(r) for r in daily_trend(from_table).collect())
+    assert got == sorted(tuple(r) for r in daily_trend(direct).collect())
