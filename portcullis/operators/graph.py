@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portcullis.operators.iterate import DELTA, iterate
+from portcullis.operators.iterate import DELTA, iterate, materialize
 from portcullis.operators.windows import band_join_buckets
-from portcullis.session import checkpoint_root
 
 # Door types where crowds pass together, so passing together says nothing.
 CROWD_DOOR_TYPES = ("turnstile", "parking")
@@ -45,9 +44,8 @@ def strong_edges(edges: DataFrame, min_weight: int = 2) -> DataFrame:
 
 
 def pinned(df: DataFrame) -> DataFrame:
-    """Materialise an input of an iterative job as a checkpoint, so rounds do not replay its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write an input of an iterative job to the checkpoint folder, so rounds do not replay its lineage."""
+    return materialize(df, "graph-input")
 
 
 def directed(edges: DataFrame) -> DataFrame:
@@ -309,22 +307,21 @@ def betweenness_centrality(edges: DataFrame, max_depth: int = 10_000) -> DataFra
     level by level from the deepest.  Work grows with sources x reachable
     nodes, spread over tasks by (source, node); every level is checkpointed.
     """
-    checkpoint_root(edges.sparkSession)
     arcs = pinned(directed(edges).select("src", "dst"))
     all_nodes = arcs.select(F.col("src").alias("v")).distinct().cache()
     n = all_nodes.count()
-    levels = [all_nodes.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")).checkpoint(eager=True)]
+    levels = [materialize(all_nodes.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")), "bfs-level")]
     visited = levels[0].select("s", "v")
     for depth in range(1, max_depth + 1):
-        nxt = (levels[-1].join(arcs.withColumnRenamed("src", "v"), "v")
-               .groupBy("s", F.col("dst").alias("v")).agg(F.sum("sigma").alias("sigma"))
-               .join(visited, ["s", "v"], "left_anti")).checkpoint(eager=True)
+        nxt = materialize(levels[-1].join(arcs.withColumnRenamed("src", "v"), "v")
+                          .groupBy("s", F.col("dst").alias("v")).agg(F.sum("sigma").alias("sigma"))
+                          .join(visited, ["s", "v"], "left_anti"), "bfs-level")
         if nxt.limit(1).count() == 0:
             break
         levels.append(nxt)
         visited = visited.unionByName(nxt.select("s", "v"))
         if depth % 4 == 0:
-            visited = visited.checkpoint(eager=True)
+            visited = materialize(visited, "bfs-visited")
     parts = []
     current = levels[-1].withColumn("delta", F.lit(0.0))
     for depth in range(len(levels) - 1, 0, -1):
@@ -334,8 +331,8 @@ def betweenness_centrality(edges: DataFrame, max_depth: int = 10_000) -> DataFra
                    .groupBy("s", "v").agg(F.sum(F.col("sigma_v") / F.col("sigma_w") * (1 + F.col("delta")))
                                           .alias("delta")))
         parts.append(current.select("s", "v", "delta"))
-        current = levels[depth - 1].join(contrib, ["s", "v"], "left").select(
-            "s", "v", "sigma", F.coalesce("delta", F.lit(0.0)).alias("delta")).checkpoint(eager=True)
+        current = materialize(levels[depth - 1].join(contrib, ["s", "v"], "left").select(
+            "s", "v", "sigma", F.coalesce("delta", F.lit(0.0)).alias("delta")), "dependency-level")
     scale = 1.0 / ((n - 1) * (n - 2)) if n >= 3 else 0.0
     if parts:
         totals = parts[0]

@@ -107,8 +107,9 @@ def louvain_communities(edges: DataFrame, max_rounds: int = 30, seed: int = 3) -
                             .alias("community_id"), F.lit(r).alias("round"),
                             F.col("better").cast("double").alias(DELTA))
 
-    # Stops once no node would gain by moving (not merely when the allowed half did not move).
-    result = iterate(start, step, 0.0, max_rounds).state
+    # Stops once no node would gain by moving (not merely when the allowed half did not move).  A round
+    # reads the state four times, so the state is checkpointed every round to keep plans flat.
+    result = iterate(start, step, 0.0, max_rounds, checkpoint_every=1).state
     sizes = result.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return result.join(sizes, "community_id").select("person_id", "community_id", "community_size")
 

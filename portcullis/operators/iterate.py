@@ -2,9 +2,11 @@
 
 Each round's state is cached and its convergence measure summed in the
 same pass, so a round costs one job plus the step's shuffles.  Every few
-rounds the state is written as a reliable checkpoint in the session's
-checkpoint folder, which bounds the plan and lets a job survive lost
-executors.
+rounds the state is written as a Parquet table in the session's checkpoint
+folder and read back: the plan restarts from files, with size statistics
+taken from the files (a checkpoint would carry over the estimated sizes of
+the joins behind it, which multiply round after round), and a lost executor
+only costs the rounds since the last write.
 """
 
 from __future__ import annotations
@@ -15,11 +17,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.session import checkpoint_root
+from portcullis.session import work_dir
 
 DELTA = "_delta"
 
 
+def _delete(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def materialize(df: DataFrame, name: str = "state") -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    out._written_path = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Remove the folder of a DataFrame made by ``materialize`` in this run."""
+    path = getattr(df, "_written_path", None)
+    if path:
+        _delete(df.sparkSession, path)
+
+
 @dataclass
 class Outcome:
     state: DataFrame
@@ -28,22 +53,28 @@ class Outcome:
 
 
 def iterate(initial: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float,
-            max_rounds: int, checkpoint_every: int = 4) -> Outcome:
+            max_rounds: int, checkpoint_every: int = 3) -> Outcome:
     """Apply ``step`` until the summed ``_delta`` column it adds is at most ``tolerance``.
 
     ``step`` receives the state without ``_delta`` and returns the new
     state with a ``_delta`` column measuring its change from the old one.
     """
-    checkpoint_root(initial.sparkSession)
-    state = initial.checkpoint(eager=True)
+    state = materialize(initial)
+    written = [state]
     cached = None
     for round_no in range(1, max_rounds + 1):
         new = step(state.drop(DELTA) if DELTA in state.columns else state)
-        new = new.checkpoint(eager=True) if round_no % checkpoint_every == 0 else new.cache()
+        if round_no % checkpoint_every == 0:
+            new = materialize(new)
+            written.append(new)
+        else:
+            new = new.cache()
         change = new.agg(F.sum(DELTA)).first()[0] or 0.0
         if cached is not None:
             cached.unpersist()
         cached = new if new.storageLevel.useMemory else None
+        while len(written) > 2:
+            release(written.pop(0))
         state = new
         if change <= tolerance:
             return Outcome(state.drop(DELTA), round_no, True)
