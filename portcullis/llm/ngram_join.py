@@ -26,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +36,8 @@ from portcullis.llm.tally import Tally, collect_slices, count_places
 from portcullis.llm.words import mix, ngrams, pieces
 from portcullis.operators.iterate import materialize, release
 
+#: Sets a task remembers to spare repeated texts the shuffle, which drops them in any case.
+MOST_SEEN = 1_000_000
 SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -116,15 +119,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
 
     shared = materialize(_shared_columns(docs, n, percent, frequency_bits, table), "columns")
     table.unpersist()
-    sets = _sets_of(docs, shared, n)
-
-    first = _similar(_first_partners(shared), sets, percent)
-    links = materialize(first, "links")
+    links = _similar(_first_partners(shared, percent), docs, n, percent)
     groups = components(links)
-    rest = _similar(_pairs_between(shared, groups, percent), sets, percent)
+    rest = _similar(_pairs_between(shared, groups, percent), docs, n, percent)
     groups = components(materialize(links.unionByName(rest), "links"))
-    for done in (shared, sets):
-        release(done)
+    release(shared)
 
     named = (sizes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = named.where("node <> 0").groupBy("root").agg(F.min("key").alias("smallest"))
@@ -145,7 +144,7 @@ def _shared_columns(docs: DataFrame, n: int, percent: int, bits: int, table) ->
                 name = set_id(found)
                 if not name or name in seen:
                     continue
-                if len(seen) < 1_000_000:  # only spares repeated rows; the shuffle below drops the others
+                if len(seen) < MOST_SEEN:
                     seen.add(name)
                 order = np.argsort(frequency[_bucket(found, bits)], kind="stable")
                 kept = found[order[:prefix_length(len(found), percent)]]
@@ -157,14 +156,24 @@ def _shared_columns(docs: DataFrame, n: int, percent: int, bits: int, table) ->
 
     entries = docs.select("text").mapInArrow(prefixes, "shingle long, node long, size int")
     column = Window.partitionBy("shingle")
-    return (entries.withColumn("least", F.min("node").over(column)).withColumn("most", F.max("node").over(column))
-            .where("least < most").select("shingle", "node", "size", "least").distinct())
+    return (entries.withColumn("least", F.min(F.struct("node", "size")).over(column)).withColumn("most", F.max("node").over(column))
+            .where("least.node < most").select("shingle", "node", "size", F.col("least.node").alias("least"), F.col("least.size").alias("least_size")).distinct())
+
+
+def _can_reach(met: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether two sets that meet in ``met`` columns of their prefixes can be similar.
+
+    Members after both prefixes are at most those of one of the two sets.
+    """
+    later = F.greatest(*(F.floor((percent * s + 99) / 100) - 1 for s in (size, other)))
+    return (met + later) * (100 + percent) >= percent * (size + other)
 
 
-def _first_partners(shared: DataFrame) -> DataFrame:
-    """For each set, the set it meets most often as the smallest of a column."""
-    met = shared.where("least < node").groupBy("node", "least").count()
-    best = met.groupBy("node").agg(F.max_by("least", F.struct("count", "least")).alias("b"))
+def _first_partners(shared: DataFrame, percent: int) -> DataFrame:
+    """For each set, the set it meets most often as the smallest of a column, if the two can be similar."""
+    met = shared.where("least < node").groupBy("node", "size", "least", "least_size").agg(F.count("*").alias("met"))
+    best = (met.where(_can_reach(F.col("met"), F.col("size"), F.col("least_size"), percent))
+            .groupBy("node").agg(F.max_by("least", F.struct("met", "least")).alias("b")))
     return best.select(F.col("node").alias("a"), "b")
 
 
@@ -176,54 +185,60 @@ def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFr
     rows = materialize(rows.withColumn("low", F.min("root").over(column)).withColumn("high", F.max("root").over(column))
                        .where("low < high").drop("low", "high"), "columns")
     left, right = (rows.select("shingle", *(F.col(c).alias(c + side) for c in ("node", "size", "root"))) for side in "ab")
-    later = F.greatest(*(F.floor((percent * F.col(s) + 99) / 100) - 1 for s in ("sizea", "sizeb")))
     return (left.join(right, "shingle")
             .where((F.col("nodea") > F.col("nodeb")) & (F.col("roota") != F.col("rootb"))
                    & (100 * F.least("sizea", "sizeb") >= percent * F.greatest("sizea", "sizeb")))
             .groupBy("nodea", "nodeb", "sizea", "sizeb").count()
-            .where((F.col("count") + later) * (100 + percent) >= percent * (F.col("sizea") + F.col("sizeb")))
+            .where(_can_reach(F.col("count"), F.col("sizea"), F.col("sizeb"), percent))
             .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")))
 
 
-def _sets_of(docs: DataFrame, shared: DataFrame, n: int, bits: int = 22) -> DataFrame:
-    """The whole sets of all nodes in ``shared``: ``node``, ``members`` (sorted 64-bit integers)."""
-    nodes = shared.select("node").distinct()
+def _texts_of(docs: DataFrame, nodes: DataFrame, n: int, bits: int = 22) -> DataFrame:
+    """A compressed text for each node: ``node``, ``packed``.
+
+    A table of ``2 ** bits`` places keeps most other texts out of the shuffle.
+    """
 
     def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch["node"].to_numpy() >> (63 - bits)
 
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(count_places(nodes, places, 1 << bits) > 0))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        want, seen = wanted.value, set()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        want, seen, compressor = wanted.value, set(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            names, sets = [], []
-            for _, found in shingle_sets(batch["text"], n):
+            names, packed = [], []
+            for row, found in shingle_sets(batch["text"], n):
                 name = set_id(found)
                 place = name >> (63 - bits)
                 if name and want[place >> 3] >> (7 - (place & 7)) & 1 and name not in seen:
-                    if len(seen) < 1_000_000:
+                    if len(seen) < MOST_SEEN:
                         seen.add(name)
                     names.append(name)
-                    sets.append(found.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())], ["node", "members"])
+                    packed.append(compressor.compress(batch["text"][row].as_buffer()))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
 
-    found = docs.select("text").mapInArrow(members, "node long, members binary")
-    return materialize(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    found = docs.select("text").mapInArrow(pack, "node long, packed binary")
+    return materialize(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "texts")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs ``a``, ``b`` whose whole sets reach the bound."""
+    pairs = materialize(pairs, "pairs")
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), n)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
+            sides = (shingle_sets(pa.array([unpack(x.as_buffer()) for x in batch[side]], pa.binary()), n) for side in ("one", "other"))
             keep = []
-            for one, other in zip(batch["one"], batch["other"]):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
+            for (_, x), (_, y) in zip(*sides):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("members").alias("other")), "b"))
-    return joined.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("packed").alias("one")), "a")
+              .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("other")), "b"))
+    found = materialize(joined.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"), "links")
+    release(texts)
+    return found
