@@ -16,7 +16,8 @@ Spark's shuffle deals out, and only where a pair can still reach the bound:
 
 Groups of near copies would fill whole columns with pairs.  So each row is
 first compared with one partner only, the smallest row that shares a column
-with it; pairs are then formed only between rows that are not yet connected.
+with it, and in crowded columns with a few random ones; all pairs are then
+formed only between rows that are not yet connected.
 The links found this way connect the same rows as all links would.
 """
 
@@ -38,6 +39,8 @@ from portcullis.operators.iterate import materialize, release
 
 #: Sets a task remembers to spare repeated texts the shuffle, which drops them in any case.
 MOST_SEEN = 1_000_000
+#: Sets in a column from which on neighbours are compared before all pairs are.
+CROWD = 16
 SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -121,6 +124,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     table.unpersist()
     links = _similar(_first_partners(shared, percent), docs, n, percent)
     groups = components(links)
+    more = _similar(_neighbours_in_crowds(shared, groups, percent), docs, n, percent)
+    links = materialize(links.unionByName(more), "links")
+    groups = components(links)
     rest = _similar(_pairs_between(shared, groups, percent), docs, n, percent)
     groups = components(materialize(links.unionByName(rest), "links"))
     release(shared)
@@ -177,13 +183,33 @@ def _first_partners(shared: DataFrame, percent: int) -> DataFrame:
     return best.select(F.col("node").alias("a"), "b")
 
 
-def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that can still reach the bound."""
+def _mixed_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The columns in which sets of different groups meet, with each set's group."""
     rows = (shared.join(groups, "node", "left")
             .select("shingle", "node", "size", F.coalesce("root", "node").alias("root")))
     column = Window.partitionBy("shingle")
-    rows = materialize(rows.withColumn("low", F.min("root").over(column)).withColumn("high", F.max("root").over(column))
-                       .where("low < high").drop("low", "high"), "columns")
+    return (rows.withColumn("low", F.min("root").over(column)).withColumn("high", F.max("root").over(column))
+            .where("low < high").drop("low", "high"))
+
+
+def _neighbours_in_crowds(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """A few partners from other groups for each set that stands in crowded columns.
+
+    Each crowded column is put in a random order of its own, and neighbours
+    become pairs: one pair per row at most, however crowded the column.
+    """
+    column = Window.partitionBy("shingle")
+    order = column.orderBy(F.xxhash64("node", "shingle"), "node")
+    near = (_mixed_columns(shared, groups).withColumn("crowd", F.count("*").over(column)).where(F.col("crowd") >= CROWD)
+            .withColumn("next", F.lag(F.struct("node", "size", "root")).over(order)))
+    return (near.where((F.col("next.root") != F.col("root"))
+                       & (100 * F.least("size", "next.size") >= percent * F.greatest("size", "next.size")))
+            .select(F.greatest("node", "next.node").alias("a"), F.least("node", "next.node").alias("b")).distinct())
+
+
+def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that can still reach the bound."""
+    rows = materialize(_mixed_columns(shared, groups), "columns")
     left, right = (rows.select("shingle", *(F.col(c).alias(c + side) for c in ("node", "size", "root"))) for side in "ab")
     return (left.join(right, "shingle")
             .where((F.col("nodea") > F.col("nodeb")) & (F.col("roota") != F.col("rootb"))
