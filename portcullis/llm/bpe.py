@@ -42,8 +42,11 @@ class ByteBPE:
         model, letters = content["model"], byte_letters()
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-        self.pieces = {i: bytes(letters[c] for c in token) for token, i in ids.items() if i not in self.special.values()}
-        self.pieces |= {i: token.encode() for token, i in self.special.items()}
+        self.pieces = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
+        for token, i in ids.items():
+            self.pieces[i] = token.encode() if token in self.special else bytes(letters[c] for c in token)
+        for token, i in self.special.items():
+            self.pieces[i] = token.encode()
         self.byte_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
@@ -94,7 +97,7 @@ class ByteBPE:
             stay[first + 1] = False
             symbols, owner, rank = symbols[stay], owner[stay], rank[stay]
             changed = first - np.arange(len(first))
-            changed = np.unique(np.concatenate([changed, changed[changed > 0] - 1]))
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
             after = np.minimum(changed + 1, len(symbols) - 1)
             joined = (after > changed) & (owner[after] == owner[changed])
             rank[changed] = np.where(joined, self._rank(symbols[changed], symbols[after]), NEVER)
@@ -109,11 +112,11 @@ class ByteBPE:
         """The ids of whole texts; the strings of special tokens become those tokens."""
         parts = [self.split.split(text) if self.special and any(s in text for s in self.special) else [text] for text in texts]
         found = [[part if k % 2 else self._words(part) for k, part in enumerate(of_text)] for of_text in parts]
-        wanted = {w for of_text in found for words in of_text[::2] for w in words}
+        wanted = set().union(*(words for of_text in found for words in of_text[::2]))
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         known = self._known
-        new = [w for w in wanted if w not in known]
+        new = list(wanted - known.keys())
         known.update(zip(new, self.encode_words(new)))
         return [b"".join(self.special[part].to_bytes(4, "little") if k % 2 else b"".join(map(known.__getitem__, part))
                          for k, part in enumerate(of_text)) for of_text in found]
