@@ -124,9 +124,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     table.unpersist()
     links = _similar(_first_partners(shared, percent), docs, n, percent)
     groups = components(links)
-    more = _similar(_neighbours_in_crowds(shared, groups, percent), docs, n, percent)
-    links = materialize(links.unionByName(more), "links")
-    groups = components(links)
+    for order in range(2):
+        more = _similar(_neighbours_in_crowds(shared, groups, percent, order), docs, n, percent)
+        links = materialize(links.unionByName(more), "links")
+        groups = components(links)
     rest = _similar(_pairs_between(shared, groups, percent), docs, n, percent)
     groups = components(materialize(links.unionByName(rest), "links"))
     release(shared)
@@ -192,14 +193,14 @@ def _mixed_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
             .where("low < high").drop("low", "high"))
 
 
-def _neighbours_in_crowds(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _neighbours_in_crowds(shared: DataFrame, groups: DataFrame, percent: int, seed: int) -> DataFrame:
     """A few partners from other groups for each set that stands in crowded columns.
 
     Each crowded column is put in a random order of its own, and neighbours
     become pairs: one pair per row at most, however crowded the column.
     """
     column = Window.partitionBy("shingle")
-    order = column.orderBy(F.xxhash64("node", "shingle"), "node")
+    order = column.orderBy(F.xxhash64("node", "shingle", F.lit(seed)), "node")
     near = (_mixed_columns(shared, groups).withColumn("crowd", F.count("*").over(column)).where(F.col("crowd") >= CROWD)
             .withColumn("next", F.lag(F.struct("node", "size", "root")).over(order)))
     return (near.where((F.col("next.root") != F.col("root"))
