@@ -24,7 +24,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: knows them; other texts are split by the tokenizers library itself.
 SETTLED = regex.compile(r"[\u0000-՗‐-⁯₠-₿　-ㄯ一-龥가-힣]*+")
 NEVER = np.int64(1 << 40)
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
@@ -136,7 +136,7 @@ def _vocabulary(definition: str) -> ByteBPE:
     return ByteBPE(definition)
 
 
-def _groups(texts: pa.Array, size: int = 1 << 20):
+def _groups(texts: pa.Array, size: int = 1 << 19):
     """Lists of texts of about ``size`` characters each."""
     group, length = [], 0
     for text in texts:
@@ -158,7 +158,7 @@ def encode_text(text: Column, definition: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _vocabulary(definition)
-        return pa.array([ids for group in _groups(texts) for ids in bpe.encode(group)], pa.binary())
+        return pa.concat_arrays([pa.array(bpe.encode(group), pa.binary()) for group in _groups(texts)])
 
     return encode(text.cast("string"))
 

@@ -27,7 +27,7 @@ from portcullis.llm.tally import count_places
 from portcullis.llm.words import pieces
 from portcullis.operators.iterate import materialize, release
 
-MEMBERSHIP = "n_tokens long, posterior array<double>"
+MEMBERSHIP = "struct<n_tokens:bigint,posterior:array<double>,rate:double>"
 
 
 class DomainModel(NamedTuple):
@@ -64,14 +64,16 @@ def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain",
     return DomainModel(domains, np.log(counts / counts.sum(1, keepdims=True)), np.log(prior / prior.sum()))
 
 
-def membership(text: Column, model: DomainModel, docs: DataFrame) -> Column:
-    """A struct of the number of words and the posterior over ``model.domains``.
+def membership(text: Column, model: DomainModel, docs: DataFrame, steps: np.ndarray | None = None) -> Column:
+    """A struct of the number of words, the posterior over ``model.domains`` and the rate.
 
-    A text without words has the domains' shares as its posterior.
+    A text without words has the domains' shares as its posterior.  Rates are
+    one before any ``steps`` of a fitted plan.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    steps = np.zeros((0, len(model.domains))) if steps is None else steps
 
-    @F.arrow_udf(f"struct<{MEMBERSHIP.replace(' ', ':', 1).replace('posterior ', 'posterior:')}>")
+    @F.arrow_udf(MEMBERSHIP)
     def classify(texts: pa.Array) -> pa.Array:
         _, evidence, prior = shared.value
         bits, wide = evidence.shape[1].bit_length() - 1, len(prior)
@@ -85,7 +87,7 @@ def membership(text: Column, model: DomainModel, docs: DataFrame) -> Column:
         found = np.exp(found - found.max(1, keepdims=True))
         found /= found.sum(1, keepdims=True)
         flat = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * wide), pa.array(found.ravel()))
-        return pa.StructArray.from_arrays([pa.array(tokens), flat], ["n_tokens", "posterior"])
+        return pa.StructArray.from_arrays([pa.array(tokens), flat, pa.array(_rates(found, steps))], ["n_tokens", "posterior", "rate"])
 
     return classify(text.cast("string"))
 
@@ -117,7 +119,7 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], weights: dict[str, f
               evenness: float = 0.7, tolerance: float = 1e-4) -> MixPlan:
     """Fit rates whose expected tokens per domain match the targets.
 
-    ``members`` has the columns of ``membership``.  ``weights`` gives each
+    ``members`` has the columns ``n_tokens`` and ``posterior`` of ``membership``.  ``weights`` gives each
     domain's share of the mix; by default the shares the domains have now,
     raised to the power ``evenness``, which favours small domains.  ``total`` is
     the number of tokens in the mix; by default the least for which no domain
@@ -147,21 +149,10 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], weights: dict[str, f
         reached = np.resize(_sum_over(members, lambda tokens, p, steps=steps: (tokens * _rates(p, steps)) @ p), wide)
 
 
-def rate(posterior: Column, plan: MixPlan) -> Column:
-    """The fitted rate of a document with this posterior."""
-    steps = plan.steps
-
-    @F.arrow_udf("double")
-    def rates(posteriors: pa.Array) -> pa.Array:
-        return pa.array(_rates(posteriors.flatten().to_numpy().reshape(len(posteriors), -1), steps))
-
-    return rates(posterior)
-
-
-def copies(rate_: Column, *keys: Column, seed: int = 5) -> Column:
+def copies(rate: Column, *keys: Column, seed: int = 5) -> Column:
     """Whole copies whose mean over many documents is the rate, decided by a hash of the keys."""
     chance = F.xxhash64(F.lit(seed), *keys).bitwiseAND((1 << 52) - 1) / float(1 << 52)
-    return F.floor(rate_ + chance).cast("int")
+    return F.floor(rate + chance).cast("int")
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", domain: str = "lang",
@@ -181,11 +172,11 @@ def mix_documents(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     docs = docs.drop("n_tokens", "posterior", "rate", "copies", "_member")
     known = label_documents(docs.select(key, F.col(text).alias("_text"), F.col(domain).alias("_domain")), labels, F.lit(1), key, labelled_rows)
     model = fit_domains(known, "_text", "_domain")
-    members = docs.withColumn("_member", membership(F.col(text), model, docs))
-    compact = materialize(members.select("_member.*"), "members")
+    compact = materialize(docs.select(membership(F.col(text), model, docs).alias("_member")).select("_member.n_tokens", "_member.posterior"), "members")
     plan = fit_rates(compact, model.domains, weights, total)
     release(compact)
     names = F.array(*(F.lit(name) for name in model.domains))
+    members = docs.withColumn("_member", membership(F.col(text), model, docs, plan.steps))
     return (members.select(*docs.columns, F.col("_member.n_tokens").alias("n_tokens"), F.map_from_arrays(names, F.col("_member.posterior")).alias("posterior"),
-                           rate(F.col("_member.posterior"), plan).alias("rate"))
+                           F.col("_member.rate").alias("rate"))
             .withColumn("copies", copies(F.col("rate"), F.col(key), F.length(text))))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SLICE = 1 << 16
+WAITING = 1 << 19  # places held back until they are counted together
 _SCHEMA = "slot int, counts binary"
 
 
@@ -30,7 +31,7 @@ class Tally:
     def add(self, places: np.ndarray) -> None:
         self._waiting.append(places)
         self._length += len(places)
-        if self._length >= len(self.counts):
+        if self._length >= WAITING:
             self.settle()
 
     def settle(self) -> None:
