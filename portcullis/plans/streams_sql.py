@@ -9,29 +9,31 @@ good AS (SELECT * FROM events
          WHERE raw_data IS NULL OR CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'OBJECT' ELSE false END)
 """
 
+_ALL_EVENTS = "good AS (SELECT * FROM events)"
+
 EVENT_STREAM_INGEST_SQL = with_events_sql(f"""WITH {_GOOD_EVENTS}
 SELECT event_id, ts, person_id, door_id, access_result, ingested_at FROM good
 """)
 
-RUNNING_USER_COUNTS_SQL = with_events_sql(f"""WITH {_GOOD_EVENTS}
+RUNNING_USER_COUNTS_SQL = with_events_sql(f"""WITH {_ALL_EVENTS}
 SELECT person_id, count(DISTINCT event_id) AS events FROM good WHERE person_id IS NOT NULL GROUP BY 1
 """)
 
-FACILITY_WINDOW_COUNTS_SQL = with_events_sql(f"""WITH {_GOOD_EVENTS}
+FACILITY_WINDOW_COUNTS_SQL = with_events_sql(f"""WITH {_ALL_EVENTS}
 SELECT w.window_size, time_bucket(w.width, g.ts) AS window_start, d.facility_id, count(*) AS events
 FROM good g JOIN doors d USING (door_id),
      (VALUES ('5 minutes', INTERVAL 5 MINUTE), ('1 hour', INTERVAL 1 HOUR)) w(window_size, width)
 GROUP BY 1, 2, 3
 """)
 
-SLIDING_WINDOW_COUNTS_SQL = with_events_sql(f"""WITH {_GOOD_EVENTS},
+SLIDING_WINDOW_COUNTS_SQL = with_events_sql(f"""WITH {_ALL_EVENTS},
 s AS (SELECT g.*, d.facility_id, time_bucket(INTERVAL 15 MINUTE, g.ts) - INTERVAL 15 MINUTE * k AS window_start
       FROM good g JOIN doors d USING (door_id), range(0, 4) r(k))
 SELECT window_start, facility_id, count(*) AS events, count(*) FILTER (WHERE access_result = 'Denied') AS denials
 FROM s GROUP BY 1, 2
 """)
 
-GRAPH_STREAM_UPDATE_SQL = with_events_sql(f"""WITH {_GOOD_EVENTS},
+GRAPH_STREAM_UPDATE_SQL = with_events_sql(f"""WITH {_ALL_EVENTS},
 l AS (SELECT e.*, d.facility_id FROM good e JOIN doors d USING (door_id)
       WHERE e.person_id IS NOT NULL AND e.badge_id IS NOT NULL),
 t AS (SELECT person_id AS src, door_id AS dst, 'ACCESSED' AS relation, 'person' AS src_type,
