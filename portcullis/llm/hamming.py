@@ -1,22 +1,22 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
-Codes are cut into segments, and each segment is an index of its own.  A search
-looks up all segment values within a radius of the query's.  If every segment
-has been searched up to radius r, any code that was not met differs by more
-than r bits in each of the m segments, so by m * (r + 1) bits or more in all.
-The radius grows by one per round, and a query is finished when its k-th
-nearest verified neighbour is provably nearer than anything not met.
+Codes are cut into m segments, and each segment is an index of its own.  A
+search looks up all segment values that differ from the query's in r bits, and
+r grows by one per round.  A code not met by then differs by more than r bits in
+each segment, so by m * (r + 1) bits or more in all.  A query is finished when
+its k-th nearest verified neighbour is nearer than that.  Until then that
+neighbour's distance is a bound: lookups return nothing beyond it.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from portcullis.operators.iterate import materialize, release
+from portcullis.operators.iterate import materialize
 
 BITS = 64
 
@@ -27,9 +27,8 @@ def sign_code(vector: Column) -> Column:
                        F.lit(0).cast("long"), lambda code, bit: code.bitwiseOR(bit))
 
 
-def _segments(code: Column, segments: int) -> Column:
-    width = BITS // segments
-    return F.array(*(F.struct(F.lit(s).alias("segment"), F.shiftrightunsigned(code, s * width).bitwiseAND((1 << width) - 1).alias("value")) for s in range(segments)))
+def _segment(code: Column, s: int, width: int) -> Column:
+    return F.shiftrightunsigned(code, s * width).bitwiseAND((1 << width) - 1)
 
 
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", code: str = "code", segments: int = 4) -> DataFrame:
@@ -47,33 +46,41 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "
     at = Window.partitionBy("code").orderBy(F.col("id").asc_nulls_last())
     named = rows.select(F.col(code).alias("code"), F.col(key).alias("id")).where("code is not null")
     ids = materialize(named.withColumn("n", F.row_number().over(at)).where(F.col("n") <= k).select("code", "id", "n"), "ids")
-    index = materialize(ids.groupBy("code").agg(F.count("*").alias("ids")).select("code", "ids", F.inline(_segments(F.col("code"), segments))), "index")
+    codes = materialize(ids.groupBy("code").agg(F.count("*").alias("ids")), "codes")
     wanted = materialize(queries.select(F.col(key).alias("query_id"), F.col(code).alias("query")).where("query is not null").distinct(), "queries")
-    open_, best, answers = wanted.select("query").distinct(), None, None
-    width = BITS // segments
-    for radius in range(width + 1):
-        flips = F.array(*(F.lit(sum(1 << b for b in bits)).cast("long") for bits in combinations(range(width), radius)))
-        probes = (open_.select("query", F.inline(_segments(F.col("query"), segments)))
-                  .select("query", "segment", F.explode(F.transform(flips, lambda f: F.col("value").bitwiseXOR(f))).alias("value")))
-        met = (probes.join(index, ["segment", "value"]).select("query", "code", "ids").distinct()
-               .withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code")))))
-        if best is not None:
-            met = met.unionByName(best.join(open_, "query", "left_semi")).distinct()
-        # Distances of all codes that could still supply one of the k ids.
-        before = F.coalesce(F.sum("ids").over(Window.partitionBy("query").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        kept = materialize(met.withColumn("before", before).where(F.col("before") < k).drop("before"), "best")
-        covered = segments * (radius + 1) - 1
-        done = (kept.groupBy("query").agg(F.sum(F.when(F.col("distance") <= covered, F.col("ids")).otherwise(0)).alias("sure"))
-                .where(F.col("sure") >= k).select("query"))
-        finished = kept.join(done, "query", "left_semi") if radius < width else kept
+    needed = min(k, ids.count())
+    # One row per query without a code holds its state, also while it has met nothing.
+    state = (wanted.select("query").distinct()
+             .select("query", F.lit(None).cast("long").alias("code"), F.lit(0).cast("long").alias("ids"), F.lit(-1).alias("distance"),
+                     F.lit(BITS).alias("bound"), F.lit(False).alias("done")))
+    answers = None
+    for radius in range(BITS // segments + 1):
+        open_ = state.where("code is null and not done").select("query", "bound")
+        met = reduce(DataFrame.unionByName, (_look_up(open_, codes, segment, radius, segments) for segment in range(segments)))
+        by_query = Window.partitionBy("query")
+        state = materialize(
+            state.where("not done").select("query", "code", "ids", "distance").unionByName(met)
+            .withColumn("upto", F.sum("ids").over(by_query.orderBy("distance").rangeBetween(Window.unboundedPreceding, 0)))
+            .withColumn("bound", F.coalesce(F.min(F.when(F.col("upto") >= needed, F.col("distance"))).over(by_query), F.lit(BITS)))
+            .where("distance <= bound").withColumn("done", F.col("bound") < segments * (radius + 1)).drop("upto"), "nearest")
+        finished = state.where("done and code is not null").select("query", "code", "distance")
         answers = finished if answers is None else answers.unionByName(finished)
-        open_ = materialize(open_.join(done, "query", "left_anti"), "open")
-        best = kept
-        if open_.isEmpty():
+        if state.where("not done").isEmpty():
             break
-    found = (answers.join(ids, "code").join(wanted, "query"))
+    found = answers.join(ids, "code").join(wanted, "query")
     rank = Window.partitionBy("query_id", "query").orderBy("distance", F.col("id").asc_nulls_last(), "n")
-    result = (found.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
-              .select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance"))
-    release(index)
-    return result
+    return (found.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+            .select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance"))
+
+
+def _look_up(open_: DataFrame, codes: DataFrame, segment: int, radius: int, segments: int) -> DataFrame:
+    """Codes that differ from a query in ``radius`` bits of a segment, were in no lookup before, and are within its bound."""
+    width = BITS // segments
+    flips = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << width) - 1).cast("long")), lambda x: F.bit_count(x) == radius)
+    probes = open_.select("query", "bound", F.explode(F.transform(flips, lambda f: _segment(F.col("query"), segment, width).bitwiseXOR(f))).alias("value"))
+    differing = F.col("query").bitwiseXOR(F.col("code"))
+    matches = (F.col("value") == _segment(F.col("code"), segment, width)) & (F.bit_count(differing) <= F.col("bound"))
+    for other in range(segments):
+        if other != segment:
+            matches &= F.bit_count(_segment(differing, other, width)) >= radius + (other < segment)
+    return probes.join(codes, matches).select("query", "code", "ids", F.bit_count(differing).alias("distance"))
