@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portcullis.functions.events import fingerprint
 from portcullis.operators.canonical import canonical_events, first_arrivals, quarantined_rows
+from portcullis.operators.iterate import materialize, release
 from portcullis.sources.tables import SCHEMAS
 
 REQUIRED_LOG_COLUMNS = ("event_id", "ts", "access_result", "ingested_at")
@@ -25,8 +27,9 @@ CANONICAL_TABLE_COLUMNS = (
 EXPORT_COLUMNS = ("event_id", "ts", "person_id", "door_id", "access_result")
 
 
-def _dynamic_overwrite(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _replace_partitions(df: DataFrame, table_dir: str, *keys: str) -> None:
+    """Write ``df`` over the partitions it has rows for; others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table_dir)
 
 
 def check_columns(df: DataFrame, required: tuple[str, ...]) -> None:
@@ -58,9 +61,8 @@ def ingest_files(spark: SparkSession, landed_path: str, doors: DataFrame, out_di
     """
     log = spark.read.schema(SCHEMAS["access_log"]).parquet(landed_path)
     check_columns(log, REQUIRED_LOG_COLUMNS)
-    _dynamic_overwrite(spark)
     table = canonical_event_table(log, doors)
-    table.write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(out_dir, "events"))
+    _replace_partitions(table, os.path.join(out_dir, "events"), "event_date")
     quarantined_rows(log).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     counts = {
         "rows_in": log.count(),
@@ -85,28 +87,29 @@ def _remove_owned(spark: SparkSession, path: str) -> None:
 def apply_retention(spark: SparkSession, table_dir: str, days: int = 365, owned: bool = False) -> dict:
     """Drop rows older than ``days`` before the latest ts, rewriting only affected partitions.
 
-    The partition holding the cut-off is rewritten with its kept rows;
-    partitions wholly before it are removed when the table was created by
-    the calling run (``owned``), else they are reported for removal.
+    A partition with stale and kept rows is rewritten from a staged copy of
+    the kept ones, so a lost executor costs no row.  Partitions without a row
+    to keep are removed when the table was created by the calling run
+    (``owned``), else they are reported for removal.
     """
-    _dynamic_overwrite(spark)
     table = spark.read.parquet(table_dir)
-    cutoff = table.agg(F.max("ts") - F.expr(f"INTERVAL {int(days)} DAYS")).first()[0]
-    stale = table.where(F.col("ts") < F.lit(cutoff))
-    affected = stale.groupBy("event_date").agg(F.count("*").alias("dropped")).collect()
-    cutoff_date = cutoff.date()
-    boundary = [r.event_date for r in affected if r.event_date >= cutoff_date]
-    expired = [r.event_date for r in affected if r.event_date < cutoff_date]
-    if boundary:
-        kept = table.where(F.col("event_date").isin(boundary) & (F.col("ts") >= F.lit(cutoff))).cache()
-        kept.count()
-        kept.write.mode("overwrite").partitionBy("event_date").parquet(table_dir)
-        kept.unpersist()
+    latest = table.agg(F.unix_micros(F.max("ts"))).first()[0]
+    if latest is None:
+        return {"cutoff": None, "rows_dropped": 0, "partitions_rewritten": [], "partitions_expired": []}
+    cutoff = F.timestamp_micros(F.lit(latest - int(days) * 86_400_000_000))
+    affected = (table.groupBy("event_date").agg(F.count_if(F.col("ts") < cutoff).alias("dropped"), F.count("*").alias("rows"))
+                .where("dropped > 0").orderBy("event_date").collect())
+    mixed = [r.event_date for r in affected if r.dropped < r.rows]
+    expired = [r.event_date for r in affected if r.dropped == r.rows]
+    if mixed:
+        kept = materialize(table.where(F.col("event_date").isin(mixed) & ~F.coalesce(F.col("ts") < cutoff, F.lit(False))), "retention")
+        _replace_partitions(kept, table_dir, "event_date")
+        release(kept)
     if owned:
         for day in expired:
             _remove_owned(spark, os.path.join(table_dir, f"event_date={day.isoformat()}"))
-    return {"cutoff": cutoff.isoformat(), "rows_dropped": sum(r.dropped for r in affected),
-            "partitions_rewritten": [d.isoformat() for d in boundary],
+    return {"cutoff": spark.range(1).select(cutoff.cast("string")).first()[0], "rows_dropped": sum(r.dropped for r in affected),
+            "partitions_rewritten": [d.isoformat() for d in mixed],
             "partitions_expired": [d.isoformat() for d in expired]}
 
 
@@ -120,7 +123,6 @@ def compact_partitions(spark: SparkSession, table_dir: str, days: int = 30) -> d
     overwrite; each task writes one file, so each file keeps one facility.
     The row count is checked after, and the staging folder removed.
     """
-    _dynamic_overwrite(spark)
     table = spark.read.parquet(table_dir)
     before = table.count()
     limit = table.agg(F.to_date(F.max("ts") - F.expr(f"INTERVAL {int(days)} DAYS"))).first()[0]
@@ -132,8 +134,7 @@ def compact_partitions(spark: SparkSession, table_dir: str, days: int = 30) -> d
     conf.set("spark.sql.files.openCostInBytes", saved["spark.sql.files.maxPartitionBytes"])
     try:
         segments = spark.read.parquet(staging).select(*table.columns)
-        (segments.sortWithinPartitions("event_date", F.col("ts").desc())
-         .write.mode("overwrite").partitionBy("event_date").parquet(table_dir))
+        _replace_partitions(segments.sortWithinPartitions("event_date", F.col("ts").desc()), table_dir, "event_date")
     finally:
         for key, value in saved.items():
             conf.set(key, value)
@@ -173,7 +174,8 @@ def replicate_increment(spark: SparkSession, source: DataFrame, replica_dir: str
 
     Each run writes its rows to ``run_id=N`` of the replica and its mark to
     ``run_id=N`` of the state; repeating a stopped run overwrites exactly
-    those, so the replica ends the same.  ``upto`` bounds the arrivals a run
+    those, so the replica ends the same.  The mark is kept as microseconds since
+    1970, which mean the same in every time zone.  ``upto`` bounds the arrivals a run
     takes (a run that starts before later rows land).
     """
     mark = None
@@ -181,7 +183,7 @@ def replicate_increment(spark: SparkSession, source: DataFrame, replica_dir: str
         mark = spark.read.json(state_dir).where(F.col("run_id") < run_id).agg(F.max("high_water")).first()[0]
     rows = source
     if mark is not None:
-        rows = rows.where(F.col("ingested_at") > F.lit(mark).cast("timestamp"))
+        rows = rows.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
     if upto is not None:
         rows = rows.where(F.col("ingested_at") <= F.lit(upto).cast("timestamp"))
     fresh = first_arrivals(rows)
@@ -190,15 +192,14 @@ def replicate_increment(spark: SparkSession, source: DataFrame, replica_dir: str
         fresh = fresh.join(present, "event_id", "left_anti")
     fresh = fresh.cache()
     fresh.write.mode("overwrite").parquet(f"{replica_dir}/run_id={run_id}")
-    stats = fresh.agg(F.max("ingested_at").alias("high_water"), F.max("ts").alias("max_ts"),
+    stats = fresh.agg(F.unix_micros(F.max("ingested_at")).alias("high_water"), F.unix_micros(F.max("ts")).alias("max_ts"),
                       F.count("*").alias("copied")).first()
     fresh.unpersist()
-    high_water = stats.high_water.isoformat() if stats.high_water is not None else mark
+    high_water = stats.high_water if stats.high_water is not None else mark
     record = {"run_id": run_id, "high_water": high_water, "copied": stats.copied}
-    spark.createDataFrame([record]).coalesce(1).write.mode("overwrite").json(f"{state_dir}/run={run_id}")
-    lag = spark.range(1).select((F.unix_micros(F.current_timestamp()) - F.unix_micros(F.lit(stats.max_ts)))
-                                .alias("lag")).first().lag if stats.max_ts else None
-    return {**record, "lag_seconds": None if lag is None else lag / 1e6}
+    spark.createDataFrame([record], "run_id int, high_water long, copied long").coalesce(1).write.mode("overwrite").json(f"{state_dir}/run={run_id}")
+    lag = None if stats.max_ts is None else time.time() - stats.max_ts / 1e6
+    return {**record, "lag_seconds": lag}
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
@@ -235,12 +236,11 @@ def baseline_upsert(events: DataFrame, split: str = "2025-02-20") -> DataFrame:
 
 def materialize_bucket_counts(spark: SparkSession, counts: DataFrame, table_dir: str, refresh_from=None) -> None:
     """Write bucket aggregates partitioned by (bucket_width, bucket_date); with ``refresh_from``
-    only buckets from that time on are recomputed and their partitions replaced."""
-    _dynamic_overwrite(spark)
+    only the days from that time's day on are replaced, each with all of its buckets."""
+    counts = counts.withColumn("bucket_date", F.to_date("bucket_start"))
     if refresh_from is not None:
-        counts = counts.where(F.col("bucket_start") >= F.lit(refresh_from).cast("timestamp"))
-    (counts.withColumn("bucket_date", F.to_date("bucket_start"))
-     .write.mode("overwrite").partitionBy("bucket_width", "bucket_date").parquet(table_dir))
+        counts = counts.where(F.col("bucket_date") >= F.to_date(F.lit(refresh_from).cast("timestamp")))
+    _replace_partitions(counts, table_dir, "bucket_width", "bucket_date")
 
 
 def upsert_dimension(spark: SparkSession, updates: DataFrame, dim_dir: str, keys: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,41 @@ def test_reports_from_ingested_table(spark, sf_dir, scratch):
     direct = events(spark, sf_dir).where(F.col("ts").between("2025-02-01", "2025-02-28 23:59:59.999999"))
     got = sorted(tuple(r) for r in daily_trend(from_table).collect())
     assert got == sorted(tuple(r) for r in daily_trend(direct).collect())
+
+
+def test_retention_removes_a_day_with_only_stale_rows(spark, scratch):
+    folder = os.path.join(scratch, "stale_day")
+    log = spark.sql("""SELECT * FROM VALUES (1, timestamp'2024-03-01 08:00:00'), (2, timestamp'2024-03-02 13:00:00'),
+                       (3, timestamp'2024-03-02 11:00:00'), (4, timestamp'2025-03-02 12:00:00') AS t(event_id, ts)""")
+    ST.land_by_date(log, folder)
+    report = ST.apply_retention(spark, folder, 365, owned=True)
+    assert report["rows_dropped"] == 2
+    assert {r.event_id for r in spark.read.parquet(folder).collect()} == {2, 4}
+    only_stale = os.path.join(scratch, "only_stale")
+    ST.land_by_date(log.where("event_id <> 2"), only_stale)
+    ST.apply_retention(spark, only_stale, 365, owned=True)
+    assert {r.event_id for r in spark.read.parquet(only_stale).collect()} == {4}
+
+
+def test_bucket_refresh_from_midday_keeps_the_morning(spark, scratch):
+    folder = os.path.join(scratch, "buckets")
+    counts = spark.sql("""SELECT '1 hour' AS bucket_width, bucket_start, 1 AS events FROM VALUES (timestamp'2025-03-01 09:00:00'),
+                          (timestamp'2025-03-02 09:00:00'), (timestamp'2025-03-02 15:00:00') AS t(bucket_start)""")
+    ST.materialize_bucket_counts(spark, counts, folder)
+    ST.materialize_bucket_counts(spark, counts.withColumn("events", F.lit(2)), folder, "2025-03-02 12:00:00")
+    assert sorted(r.events for r in spark.read.parquet(folder).collect()) == [1, 2, 2]
+
+
+def test_replication_in_another_time_zone(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        log = spark.sql("""SELECT id AS event_id, timestamp'2025-03-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS ts FROM VALUES (1), (2), (3) AS t(id)""")
+        log = log.withColumn("ingested_at", F.col("ts"))
+        replica, state = os.path.join(scratch, "zone_replica"), os.path.join(scratch, "zone_state")
+        for run_id in range(3):
+            ST.replicate_increment(spark, log.where(F.col("event_id") <= run_id + 1), replica, state, run_id)
+        assert sorted(r.event_id for r in spark.read.parquet(replica).collect()) == [1, 2, 3]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
