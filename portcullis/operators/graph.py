@@ -7,6 +7,8 @@ so no graph is collected to the driver or into one task.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
         return ranks.join(flow, "person_id", "left").select(
             "person_id", new.alias("pagerank"), F.abs(new - F.col("pagerank")).alias(DELTA))
 
-    return iterate(start, step, n * tolerance, max_rounds).state
+    return iterate(start, step, n * tolerance, max_rounds).settled()
 
 
 def eigenvector_centrality(edges: DataFrame, tolerance: float = 1e-6, max_rounds: int = 100) -> DataFrame:
@@ -133,7 +135,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         return labels.join(offered, "person_id", "left").select(
             "person_id", new.alias("component_id"), (new != F.col("component_id")).cast("double").alias(DELTA))
 
-    labels = iterate(start, step, 0.0, max_rounds).state
+    labels = iterate(start, step, 0.0, max_rounds).settled()
     sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "component_id").select("person_id", "component_id", "component_size")
 
@@ -178,7 +180,7 @@ def shortest_paths(edges: DataFrame, source=None, max_rounds: int = 1000) -> Dat
             "person_id", F.least("distance", "offer").alias("distance"),
             (F.col("distance").isNull() | (F.col("offer") < F.col("distance"))).cast("double").alias(DELTA))
 
-    return iterate(seed, step, 0.0, max_rounds).state
+    return iterate(seed, step, 0.0, max_rounds).settled()
 
 
 def k_hop_paths(edges: DataFrame, source=None, k: int = 2) -> DataFrame:
@@ -282,7 +284,7 @@ def risk_propagation_max(edges: DataFrame, people_latest: DataFrame, decay: floa
         return score.join(spread, "person_id", "left").select(
             "person_id", new.alias("risk"), (new > F.col("risk")).cast("double").alias(DELTA))
 
-    return iterate(initial_risk(nodes(edges), people_latest), step, 0.0, max_rounds).state.where(F.col("risk") > 0)
+    return iterate(initial_risk(nodes(edges), people_latest), step, 0.0, max_rounds).settled().where(F.col("risk") > 0)
 
 
 def risk_propagation_additive(edges: DataFrame, people_latest: DataFrame, iterations: int = 1,
@@ -299,7 +301,7 @@ def risk_propagation_additive(edges: DataFrame, people_latest: DataFrame, iterat
     return score.where(F.col("risk") != 0)
 
 
-def betweenness_centrality(edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def betweenness_centrality(edges: DataFrame) -> DataFrame:
     """Normalised betweenness over unweighted shortest paths (Brandes, all sources at once).
 
     Forward: breadth-first levels from every source, counting shortest
@@ -312,7 +314,7 @@ def betweenness_centrality(edges: DataFrame, max_depth: int = 10_000) -> DataFra
     n = all_nodes.count()
     levels = [materialize(all_nodes.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")), "bfs-level")]
     visited = levels[0].select("s", "v")
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         nxt = materialize(levels[-1].join(arcs.withColumnRenamed("src", "v"), "v")
                           .groupBy("s", F.col("dst").alias("v")).agg(F.sum("sigma").alias("sigma"))
                           .join(visited, ["s", "v"], "left_anti"), "bfs-level")

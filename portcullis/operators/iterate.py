@@ -51,6 +51,12 @@ class Outcome:
     rounds: int
     converged: bool
 
+    def settled(self) -> DataFrame:
+        """The final state; an error if the rounds ran out before it was reached."""
+        if not self.converged:
+            raise RuntimeError(f"no stable result after {self.rounds} rounds; allow more with max_rounds")
+        return self.state
+
 
 def iterate(initial: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float,
             max_rounds: int, checkpoint_every: int = 3) -> Outcome:

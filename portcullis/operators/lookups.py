@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portcullis.operators.iterate import materialize
+
 
 def filter_events(events: DataFrame, start=None, end=None, person_id: str | None = None,
                   door_id: str | None = None, access_result: str | None = None) -> DataFrame:
@@ -85,7 +87,20 @@ def simple_paths(edges: DataFrame, source: str, target: str, max_len: int) -> Da
     return found.select("path", (F.size("path") - 1).alias("length"))
 
 
-def path_exists_in_window(edges: DataFrame, source: str, target: str, start: dt.datetime, end: dt.datetime,
-                          max_len: int = 6) -> bool:
-    """Whether ``target`` is reachable from ``source`` over edges seen in the window."""
-    return simple_paths(edges_in_window(edges, start, end), source, target, max_len).limit(1).count() > 0
+def path_exists_in_window(edges: DataFrame, source: str, target: str, start: dt.datetime, end: dt.datetime) -> bool:
+    """Whether ``target`` is reachable from ``source`` over edges seen in the window, however long the way.
+
+    Searches breadth first until the target or no new node is found.
+    """
+    seen_edges = edges_in_window(edges, start, end)
+    arcs = materialize(seen_edges.select(F.inline(F.array(
+        F.struct(F.col("person_a").alias("src"), F.col("person_b").alias("dst")),
+        F.struct(F.col("person_b").alias("src"), F.col("person_a").alias("dst"))))), "arcs")
+    frontier = reached = arcs.where(F.col("src") == source).select(F.col("src").alias("node")).distinct()
+    while not frontier.isEmpty():
+        new = arcs.join(frontier, F.col("src") == F.col("node"), "left_semi").select(F.col("dst").alias("node")).distinct()
+        frontier = materialize(new.join(reached, "node", "left_anti"), "frontier")
+        if not frontier.where(F.col("node") == target).isEmpty():
+            return True
+        reached = materialize(reached.unionByName(frontier), "reached")
+    return False

@@ -74,11 +74,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a landed table as a file stream: each new file is new arrivals."""
+    """Read a landed table, a single file or a folder of files, as a stream: each new file is new arrivals."""
+    # Only a pattern may name a single file as a stream's source, so the name is given as one.
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(base_dir))
+            .parquet(f"{base_dir.rstrip('/')}/{{{name}.parquet}}"))
 
 
 def read_folder_stream(spark: SparkSession, folder: str, name: str,

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from portcullis.operators import lookups as L
+from portcullis.operators.graph import connected_components
 
 T0 = dt.datetime(2025, 1, 6, 8, 0, 0)
 
@@ -43,3 +45,12 @@ def test_active_at_and_paths(spark):
     assert paths == [("a", "b", "c"), ("a", "c")]
     assert L.path_exists_in_window(edges, "a", "d", T0, T0 + dt.timedelta(days=5))
     assert not L.path_exists_in_window(edges, "a", "d", T0, T0 + dt.timedelta(days=1))
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    chain = spark.createDataFrame([(f"p{i}", f"p{i + 1}", T0, T0, 1) for i in range(8)],
+                                  "person_a string, person_b string, first_seen timestamp, last_seen timestamp, weight long")
+    assert L.path_exists_in_window(chain, "p0", "p8", T0, T0)
+    assert not L.path_exists_in_window(chain, "p0", "elsewhere", T0, T0)
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=2)

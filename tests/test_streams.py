@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from portcullis.plans import streams as S
 from portcullis.plans import streams_sql as Q
 from portcullis.plans.load import table
-from portcullis.sources.tables import SCHEMAS, read_folder_stream
+from portcullis.sources.tables import SCHEMAS, read_folder_stream, read_table_stream
 from portcullis.streaming import outputs as O
 from portcullis.streaming.ingest import read_derived, read_events, start_ingest
 from tests.oracle import assert_same, duck
@@ -98,3 +98,15 @@ def test_online_classifier_learns_over_batches(spark, sf_dir, scratch):
     assert [r.batch_id for r in history] == [0, 1, 2]
     assert all(len(r.weights) == 8 for r in history)
     assert history[-1].weights != [0.0] * 8
+
+
+def test_table_stream_reads_a_file_or_a_folder(spark, sf_dir, scratch):
+    log = table(spark, sf_dir, "access_log")
+    base = os.path.join(scratch, "parts")
+    log.repartition(3).write.parquet(os.path.join(base, "access_log.parquet"))
+    for source in (sf_dir, base):
+        out = os.path.join(scratch, "streamed", os.path.basename(source))
+        query = (read_table_stream(spark, source, "access_log").writeStream.format("parquet").trigger(availableNow=True)
+                 .option("checkpointLocation", out + "_state").start(out))
+        query.awaitTermination()
+        assert spark.read.parquet(out).count() == log.count()
