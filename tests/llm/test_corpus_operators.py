@@ -199,3 +199,11 @@ def test_nearest_codes_match_a_full_scan(spark):
     for query, near in found.items():
         code = dict(r for r in rows if r[0] is not None)[query]
         assert near == sorted((bin(code ^ c).count("1"), k) for k, c in rows if c is not None and k is not None)[:8]
+
+
+def test_nearest_codes_of_few_or_no_rows(spark):
+    frame = spark.createDataFrame([(1, 0), (2, -1), (3, 0)], "vec_id long, code long")
+    found = hamming.nearest_codes(frame, frame.where("vec_id = 1"), k=10).orderBy("rank").collect()
+    assert [(r.neighbour_id, r.distance) for r in found] == [(1, 0), (3, 0), (2, 64)]
+    assert hamming.nearest_codes(frame.limit(0), frame).count() == 0
+    assert hamming.nearest_codes(frame, frame.limit(0)).count() == 0
