@@ -11,6 +11,7 @@ neighbour's distance is a bound: lookups return nothing beyond it.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "
                      F.lit(BITS).alias("bound"), F.lit(False).alias("done")))
     answers = None
     for radius in range(BITS // segments + 1):
-        open_ = state.where("code is null and not done").select("query", "bound")
-        met = reduce(DataFrame.unionByName, (_look_up(open_, codes, segment, radius, segments) for segment in range(segments)))
+        met = _look_up(state.where("code is null and not done").select("query", "bound"), codes, radius, segments)
         by_query = Window.partitionBy("query")
         state = materialize(
             state.where("not done").select("query", "code", "ids", "distance").unionByName(met)
@@ -73,14 +73,28 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, key: str = "
             .select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance"))
 
 
-def _look_up(open_: DataFrame, codes: DataFrame, segment: int, radius: int, segments: int) -> DataFrame:
-    """Codes that differ from a query in ``radius`` bits of a segment, were in no lookup before, and are within its bound."""
+def _flips(width: int, radius: int) -> Column:
+    """All ``width``-bit values with ``radius`` bits set, as one constant array."""
+    return F.split(F.lit(",".join(str(sum(1 << bit for bit in bits)) for bits in combinations(range(width), radius))), ",").cast("array<int>")
+
+
+def _look_up(open_: DataFrame, codes: DataFrame, radius: int, segments: int) -> DataFrame:
+    """Codes that differ from a query in ``radius`` bits of a segment, were in no lookup before, and are within its bound.
+
+    What a segment's lookup is the first to meet differs by ``radius`` bits or
+    more there and in later segments, and by one more in each earlier one.
+    Where that exceeds the bound, the query skips the segment.
+    """
     width = BITS // segments
-    flips = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << width) - 1).cast("long")), lambda x: F.bit_count(x) == radius)
-    probes = open_.select("query", "bound", F.explode(F.transform(flips, lambda f: _segment(F.col("query"), segment, width).bitwiseXOR(f))).alias("value"))
+
+    def by_segment(code: str) -> Column:
+        return F.explode(F.array(*(F.struct(F.lit(s).alias("segment"), _segment(F.col(code), s, width).cast("int").alias("value")) for s in range(segments))))
+
+    index = codes.select("code", "ids", by_segment("code").alias("at")).select("code", "ids", "at.*")
+    probes = (open_.select("query", "bound", by_segment("query").alias("at")).where(F.col("bound") >= segments * radius + F.col("at.segment"))
+              .select("query", "bound", "at.segment", F.explode(F.transform(_flips(width, radius), lambda f: F.col("at.value").bitwiseXOR(f))).alias("value")))
     differing = F.col("query").bitwiseXOR(F.col("code"))
-    matches = (F.col("value") == _segment(F.col("code"), segment, width)) & (F.bit_count(differing) <= F.col("bound"))
-    for other in range(segments):
-        if other != segment:
-            matches &= F.bit_count(_segment(differing, other, width)) >= radius + (other < segment)
-    return probes.join(codes, matches).select("query", "code", "ids", F.bit_count(differing).alias("distance"))
+    is_new = reduce(Column.__and__, (F.bit_count(_segment(differing, s, width)) >= radius + (F.lit(s) < index["segment"]).cast("int") for s in range(segments)))
+    matches = (probes["segment"] == index["segment"]) & (probes["value"] == index["value"]) & (F.bit_count(differing) <= F.col("bound")) & is_new
+    # Probes outnumber their queries by far, so their size must not be judged by that of the queries.
+    return probes.hint("merge").join(index, matches).select("query", "code", "ids", F.bit_count(differing).alias("distance"))
