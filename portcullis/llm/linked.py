@@ -28,10 +28,10 @@ def components(links: DataFrame) -> DataFrame:
         step = _down(small.select(F.col("b").alias("a"), F.col("least").alias("b"))
                      .unionByName(small.select("a", F.col("least").alias("b"))))
         new = materialize(step, "links")
-        moved = new.exceptAll(edges).limit(1).count() + edges.exceptAll(new).limit(1).count()
+        settled = new.unionByName(edges).groupBy("a", "b").count().where("count = 1").isEmpty()
         release(edges)
         edges = new
-        if not moved:
+        if settled:
             break
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root"))).distinct())

@@ -10,9 +10,12 @@ Spark's shuffle deals out, and only where a pair can still reach the bound:
   Jaccard similarity of at least t overlap in t / (1 + t) * (m + n) columns,
   so they must meet within the first n - ceil(t * n) + 1 columns of each.
   Later columns, where passages common to many texts stand, are never joined.
+* All sets follow the same order of columns.  So where two sets first meet,
+  the members from there on bound their overlap, and pairs that meet too late
+  are not formed.  This spares texts that merely share a common passage.
 * Overlaps within those columns are counted per pair.  With the most that the
-  later columns can add, pairs that stay below the bound are discarded; the
-  full sets of the others are compared.
+  columns after the last one counted can add, pairs that stay below the bound
+  are discarded; the full sets of the others are compared.
 
 Groups of near copies would fill whole columns with pairs.  So each row is
 first compared with one partner only, the smallest row that shares a column
@@ -102,34 +105,31 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    docs = docs.withColumn("digest", F.xxhash64("text"))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally(1 << frequency_bits)
-        schema = pa.schema([("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("slot", pa.int32()), ("counts", pa.binary())])
+        schema = pa.schema([("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("digest", pa.int64()), ("slot", pa.int32()), ("counts", pa.binary())])
         for batch in batches:
             sizes, nodes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for row, found in shingle_sets(batch["text"], n):
                 sizes[row], nodes[row] = len(found), set_id(found)
                 tally.add(_bucket(found, frequency_bits))
-            yield pa.RecordBatch.from_arrays([batch["key"].cast(pa.int64()), pa.array(sizes), pa.array(nodes), pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch["key"].cast(pa.int64()), pa.array(sizes), pa.array(nodes), batch["digest"], pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], schema=schema)
         for slot, counts in tally.slices():
             yield pa.RecordBatch.from_pylist([{"slot": slot, "counts": counts}], schema=schema)
 
-    summary = materialize(docs.mapInArrow(summarise, "key long, n_shingles long, node long, slot int, counts binary"), "shingles")
+    summary = materialize(docs.mapInArrow(summarise, "key long, n_shingles long, node long, digest long, slot int, counts binary"), "shingles")
     frequency = np.minimum(collect_slices(summary.where("slot is not null"), 1 << frequency_bits), (1 << 32) - 1).astype(np.uint32)
-    sizes = summary.where("slot is null").select("key", "n_shingles", "node")
+    sizes = summary.where("slot is null").select("key", "n_shingles", "node", "digest")
     table = spark.sparkContext.broadcast(frequency)
 
     shared = materialize(_shared_columns(docs, n, percent, frequency_bits, table), "columns")
     table.unpersist()
-    links = _similar(_first_partners(shared, percent), docs, n, percent)
-    groups = components(links)
-    for order in range(2):
-        more = _similar(_neighbours_in_crowds(shared, groups, percent, order), docs, n, percent)
-        links = materialize(links.unionByName(more), "links")
-        groups = components(links)
-    rest = _similar(_pairs_between(shared, groups, percent), docs, n, percent)
-    groups = components(materialize(links.unionByName(rest), "links"))
+    groups = components(_similar(_first_partners(shared, percent), docs, sizes, n, percent))
+    for candidates in (_neighbours_in_crowds, _pairs_between):
+        links = _similar(candidates(shared, groups, percent), docs, sizes, n, percent)
+        groups = components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     release(shared)
 
     named = (sizes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -140,13 +140,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
 
 
 def _shared_columns(docs: DataFrame, n: int, percent: int, bits: int, table) -> DataFrame:
-    """Prefix members that at least two different sets have: ``shingle``, ``node``, ``size``."""
+    """Prefix members that at least two different sets have: ``shingle``, ``node``, ``size``, ``place`` in the set's order."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = table.value
         seen: set[int] = set()
         for batch in batches:
-            members, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            members, nodes, sizes, places = [], [], [], []
             for _, found in shingle_sets(batch["text"], n):
                 name = set_id(found)
                 if not name or name in seen:
@@ -158,28 +158,28 @@ def _shared_columns(docs: DataFrame, n: int, percent: int, bits: int, table) ->
                 members.append(kept)
                 nodes.append(np.full(len(kept), name))
                 sizes.append(np.full(len(kept), len(found), np.int32))
+                places.append(np.arange(len(kept), dtype=np.int32))
             if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(members).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))], ["shingle", "node", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(members).view(np.int64)), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places))],
+                                                     ["shingle", "node", "size", "place"])
 
-    entries = docs.select("text").mapInArrow(prefixes, "shingle long, node long, size int")
+    entries = docs.select("text").mapInArrow(prefixes, "shingle long, node long, size int, place int")
     column = Window.partitionBy("shingle")
-    return (entries.withColumn("least", F.min(F.struct("node", "size")).over(column)).withColumn("most", F.max("node").over(column))
-            .where("least.node < most").select("shingle", "node", "size", F.col("least.node").alias("least"), F.col("least.size").alias("least_size")).distinct())
+    return (entries.withColumn("least", F.min(F.struct("node", "size", "place")).over(column)).withColumn("most", F.max("node").over(column))
+            .where("least.node < most").select("shingle", "node", "size", "place", "least").distinct())
 
 
-def _can_reach(met: Column, size: Column, other: Column, percent: int) -> Column:
-    """Whether two sets that meet in ``met`` columns of their prefixes can be similar.
-
-    Members after both prefixes are at most those of one of the two sets.
-    """
-    later = F.greatest(*(F.floor((percent * s + 99) / 100) - 1 for s in (size, other)))
-    return (met + later) * (100 + percent) >= percent * (size + other)
+def _can_reach(overlap: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether sets of two sizes are similar if they overlap in ``overlap`` members."""
+    return overlap.cast("long") * (100 + percent) >= percent * (size.cast("long") + other)
 
 
 def _first_partners(shared: DataFrame, percent: int) -> DataFrame:
     """For each set, the set it meets most often as the smallest of a column, if the two can be similar."""
-    met = shared.where("least < node").groupBy("node", "size", "least", "least_size").agg(F.count("*").alias("met"))
-    best = (met.where(_can_reach(F.col("met"), F.col("size"), F.col("least_size"), percent))
+    met = (shared.where("least.node < node").groupBy("node", "size", F.col("least.node").alias("least"), F.col("least.size").alias("least_size"))
+           .agg(F.count("*").alias("met"), F.max("place").alias("last"), F.max("least.place").alias("least_last")))
+    later = F.least(F.col("size") - F.col("last"), F.col("least_size") - F.col("least_last")) - 1
+    best = (met.where(_can_reach(F.col("met") + later, F.col("size"), F.col("least_size"), percent))
             .groupBy("node").agg(F.max_by("least", F.struct("met", "least")).alias("b")))
     return best.select(F.col("node").alias("a"), "b")
 
@@ -187,72 +187,78 @@ def _first_partners(shared: DataFrame, percent: int) -> DataFrame:
 def _mixed_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """The columns in which sets of different groups meet, with each set's group."""
     rows = (shared.join(groups, "node", "left")
-            .select("shingle", "node", "size", F.coalesce("root", "node").alias("root")))
+            .select("shingle", "node", "size", "place", F.coalesce("root", "node").alias("root")))
     column = Window.partitionBy("shingle")
     return (rows.withColumn("low", F.min("root").over(column)).withColumn("high", F.max("root").over(column))
             .where("low < high").drop("low", "high"))
 
 
-def _neighbours_in_crowds(shared: DataFrame, groups: DataFrame, percent: int, seed: int) -> DataFrame:
+def _neighbours_in_crowds(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """A few partners from other groups for each set that stands in crowded columns.
 
     Each crowded column is put in a random order of its own, and neighbours
     become pairs: one pair per row at most, however crowded the column.
     """
     column = Window.partitionBy("shingle")
-    order = column.orderBy(F.xxhash64("node", "shingle", F.lit(seed)), "node")
+    order = column.orderBy(F.xxhash64("node", "shingle"), "node")
     near = (_mixed_columns(shared, groups).withColumn("crowd", F.count("*").over(column)).where(F.col("crowd") >= CROWD)
-            .withColumn("next", F.lag(F.struct("node", "size", "root")).over(order)))
+            .withColumn("next", F.lag(F.struct("node", "size", "place", "root")).over(order)))
     return (near.where((F.col("next.root") != F.col("root"))
-                       & (100 * F.least("size", "next.size") >= percent * F.greatest("size", "next.size")))
+                       & _can_reach(F.least(F.col("size") - F.col("place"), F.col("next.size") - F.col("next.place")), F.col("size"), F.col("next.size"), percent))
             .select(F.greatest("node", "next.node").alias("a"), F.least("node", "next.node").alias("b")).distinct())
 
 
 def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that can still reach the bound."""
     rows = materialize(_mixed_columns(shared, groups), "columns")
-    left, right = (rows.select("shingle", *(F.col(c).alias(c + side) for c in ("node", "size", "root"))) for side in "ab")
-    return (left.join(right, "shingle")
-            .where((F.col("nodea") > F.col("nodeb")) & (F.col("roota") != F.col("rootb"))
-                   & (100 * F.least("sizea", "sizeb") >= percent * F.greatest("sizea", "sizeb")))
-            .groupBy("nodea", "nodeb", "sizea", "sizeb").count()
-            .where(_can_reach(F.col("count"), F.col("sizea"), F.col("sizeb"), percent))
+    left, right = (rows.select(*(F.col(c).alias(c + side) for c in ("shingle", "node", "size", "place", "root"))) for side in "ab")
+    from_here = F.least(F.col("sizea") - F.col("placea"), F.col("sizeb") - F.col("placeb"))
+    later = F.least(F.col("sizea") - F.col("lasta"), F.col("sizeb") - F.col("lastb")) - 1
+    return (left.join(right, (left["shinglea"] == right["shingleb"]) & (F.col("nodea") > F.col("nodeb")) & (F.col("roota") != F.col("rootb"))
+                      & _can_reach(from_here, F.col("sizea"), F.col("sizeb"), percent))
+            .groupBy("nodea", "nodeb", "sizea", "sizeb").agg(F.count("*").alias("met"), F.max("placea").alias("lasta"), F.max("placeb").alias("lastb"))
+            .where(_can_reach(F.col("met") + later, F.col("sizea"), F.col("sizeb"), percent))
             .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")))
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame, n: int, bits: int = 22) -> DataFrame:
-    """A compressed text for each node: ``node``, ``packed``.
+def _texts_of(docs: DataFrame, wanted: DataFrame, bits: int = 22) -> DataFrame:
+    """A compressed text for each row ``node``, ``digest`` of ``wanted``: ``node``, ``packed``.
 
     A table of ``2 ** bits`` places keeps most other texts out of the shuffle.
     """
 
+    def place(batch: pa.RecordBatch) -> np.ndarray:
+        return (batch["digest"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+
     def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield batch["node"].to_numpy() >> (63 - bits)
+        yield place(batch)
 
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(count_places(nodes, places, 1 << bits) > 0))
+    marked = docs.sparkSession.sparkContext.broadcast(np.packbits(count_places(wanted.select("digest"), places, 1 << bits) > 0))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        want, seen, compressor = wanted.value, set(), zstandard.ZstdCompressor(level=1)
+        marks, seen, compressor = marked.value, set(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            names, packed = [], []
-            for row, found in shingle_sets(batch["text"], n):
-                name = set_id(found)
-                place = name >> (63 - bits)
-                if name and want[place >> 3] >> (7 - (place & 7)) & 1 and name not in seen:
+            at = place(batch)
+            digests, packed = [], []
+            for row in np.flatnonzero(marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1):
+                digest = batch["digest"][row].as_py()
+                if digest not in seen and batch["text"][row].is_valid:
                     if len(seen) < MOST_SEEN:
-                        seen.add(name)
-                    names.append(name)
+                        seen.add(digest)
+                    digests.append(digest)
                     packed.append(compressor.compress(batch["text"][row].as_buffer()))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(packed, pa.binary())], ["node", "packed"])
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(packed, pa.binary())], ["digest", "packed"])
 
-    found = docs.select("text").mapInArrow(pack, "node long, packed binary")
-    return materialize(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    found = docs.select("text", "digest").mapInArrow(pack, "digest long, packed binary")
+    return materialize(found.join(wanted, "digest").dropDuplicates(["digest", "node"]).select("node", "packed"), "texts")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs ``a``, ``b`` whose whole sets reach the bound."""
     pairs = materialize(pairs, "pairs")
-    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), n)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = materialize(sizes.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("digest").alias("digest")), "wanted")
+    texts = _texts_of(docs, wanted)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -267,5 +273,6 @@ def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("packed").alias("one")), "a")
               .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("other")), "b"))
     found = materialize(joined.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"), "links")
-    release(texts)
+    for done in (texts, wanted, pairs):
+        release(done)
     return found
