@@ -20,7 +20,8 @@ Spark's shuffle deals out, and only where a pair can still reach the bound:
 Groups of near copies would fill whole columns with pairs.  So each row is
 first compared with one partner only, the smallest row that shares a column
 with it, and in crowded columns with a few random ones; all pairs are then
-formed only between rows that are not yet connected.
+formed only between rows that are not yet connected.  Of these, each row's
+likeliest partners are compared first, and then what is still unconnected.
 The links found this way connect the same rows as all links would.
 """
 
@@ -44,6 +45,8 @@ from portcullis.operators.iterate import materialize, release
 MOST_SEEN = 1_000_000
 #: Sets in a column from which on neighbours are compared before all pairs are.
 CROWD = 16
+#: Random orders in which crowded columns are put; a set gets about as many partners.
+ORDERS = 6
 SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -127,9 +130,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     shared = materialize(_shared_columns(docs, n, percent, frequency_bits, table), "columns")
     table.unpersist()
     groups = components(_similar(_first_partners(shared, percent), docs, sizes, n, percent))
-    for candidates in (_neighbours_in_crowds, _pairs_between):
-        links = _similar(candidates(shared, groups, percent), docs, sizes, n, percent)
-        groups = components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+    def connect(pairs: DataFrame) -> DataFrame:
+        stars = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        return components(_similar(pairs, docs, sizes, n, percent).unionByName(stars))
+
+    groups = connect(_neighbours_in_crowds(shared, groups, percent))
+    rest = materialize(_pairs_between(shared, groups, percent), "candidates")
+    groups = connect(_likeliest(rest))
+    groups = connect(_between_groups(rest, groups))
+    release(rest)
     release(shared)
 
     named = (sizes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -196,11 +206,12 @@ def _mixed_columns(shared: DataFrame, groups: DataFrame) -> DataFrame:
 def _neighbours_in_crowds(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """A few partners from other groups for each set that stands in crowded columns.
 
-    Each crowded column is put in a random order of its own, and neighbours
-    become pairs: one pair per row at most, however crowded the column.
+    Each crowded column is put in one of a few random orders, and neighbours
+    become pairs: one pair per row at most, however crowded the column, and
+    mostly the same pairs in columns that hold the same sets in the same order.
     """
     column = Window.partitionBy("shingle")
-    order = column.orderBy(F.xxhash64("node", "shingle"), "node")
+    order = column.orderBy(F.xxhash64("node", F.pmod("shingle", F.lit(ORDERS))), "node")
     near = (_mixed_columns(shared, groups).withColumn("crowd", F.count("*").over(column)).where(F.col("crowd") >= CROWD)
             .withColumn("next", F.lag(F.struct("node", "size", "place", "root")).over(order)))
     return (near.where((F.col("next.root") != F.col("root"))
@@ -218,11 +229,24 @@ def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFr
                       & _can_reach(from_here, F.col("sizea"), F.col("sizeb"), percent))
             .groupBy("nodea", "nodeb", "sizea", "sizeb").agg(F.count("*").alias("met"), F.max("placea").alias("lasta"), F.max("placeb").alias("lastb"))
             .where(_can_reach(F.col("met") + later, F.col("sizea"), F.col("sizeb"), percent))
-            .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")))
+            .select(F.col("nodea").alias("a"), F.col("nodeb").alias("b"), ((F.col("met") + later) / (F.col("sizea") + F.col("sizeb"))).alias("most")))
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """For each set, the larger and the smaller partner that it may overlap most."""
+    return (candidates.groupBy("a").agg(F.max_by("b", F.struct("most", "b")).alias("b"))
+            .unionByName(candidates.groupBy("b").agg(F.max_by("a", F.struct("most", "a")).alias("a"))).distinct())
+
+
+def _between_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The candidates whose two sets are not connected yet."""
+    for side in ("a", "b"):
+        candidates = candidates.join(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return candidates.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame, bits: int = 22) -> DataFrame:
-    """A compressed text for each row ``node``, ``digest`` of ``wanted``: ``node``, ``packed``.
+    """A compressed text for each ``digest`` of ``wanted``: ``digest``, ``packed``.
 
     A table of ``2 ** bits`` places keeps most other texts out of the shuffle.
     """
@@ -249,8 +273,7 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, bits: int = 22) -> DataFrame:
                     packed.append(compressor.compress(batch["text"][row].as_buffer()))
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(packed, pa.binary())], ["digest", "packed"])
 
-    found = docs.select("text", "digest").mapInArrow(pack, "digest long, packed binary")
-    return materialize(found.join(wanted, "digest").dropDuplicates(["digest", "node"]).select("node", "packed"), "texts")
+    return docs.select("text", "digest").mapInArrow(pack, "digest long, packed binary").dropDuplicates(["digest"])
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
@@ -270,9 +293,13 @@ def _similar(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percen
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = (pairs.join(texts.select(F.col("node").alias("a"), F.col("packed").alias("one")), "a")
-              .join(texts.select(F.col("node").alias("b"), F.col("packed").alias("other")), "b"))
+    # Both joins read the same shuffle of texts.
+    one, other = (texts.select(F.col("digest").alias(f"digest_{side}"), F.col("packed").alias(name)) for side, name in (("a", "one"), ("b", "other")))
+    named = pairs
+    for side in ("a", "b"):
+        named = named.join(wanted.select(F.col("node").alias(side), F.col("digest").alias(f"digest_{side}")), side)
+    joined = named.join(one, "digest_a").join(other, "digest_b")
     found = materialize(joined.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"), "links")
-    for done in (texts, wanted, pairs):
+    for done in (wanted, pairs):
         release(done)
     return found

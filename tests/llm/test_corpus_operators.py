@@ -65,6 +65,20 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_around_the_bound(spark):
+    """Texts that share a passage of 20 to 95 percent, some just similar enough and some not quite."""
+    passage = sentence(3, 100)
+    rows = [(k, " ".join([*sentence(100 + k, 3 * k % 80), *passage[k % 7:], *sentence(200 + k, k % 11)]), "xx", None, None) for k in range(60)]
+    sets, root = [shingles(r[1]) for r in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert 1 < len(set(root)) < len(rows)
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_quality_ledger_counts(docs, nothing):
     found = {r.doc_id: r for r in quality_rules.ledger(docs).collect() if r.doc_id}
     for doc_id, text, *_ in corpus()[1:-2]:
