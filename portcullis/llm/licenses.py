@@ -1,13 +1,14 @@
-"""Find license notices: fixed phrases, and text blocks that resemble templates.
+"""Find license notices: fixed phrases, and runs of words that resemble templates.
 
-The second part is an exact set-similarity join of text blocks (lines) with
-templates.  Both are sets of words; a block matches a template when it contains
-at least a given share of the template's words.  Template words are ordered by
+The second part is an exact set-similarity join of runs of words with
+templates.  A run may cross line breaks, since notices are wrapped, and is at
+most twice as long as the template.  It matches when it contains at least a
+given share of the template's distinct words.  Template words are ordered by
 their frequency in the whole corpus, rarest first.  A template of n words of
-which k must be present is only compared with blocks that hold one of its
-n - k + 1 rarest words (prefix filter), that have k words or more (length
-filter), and whose words from the first shared one on still allow k matches
-(positional filter).  No matching block is missed.
+which k must be present is only compared with the surroundings of its n - k + 1
+rarest words (prefix filter), and only where k words or more are present.  No
+matching run is missed; of overlapping ones, the one most like the template
+is given.
 """
 
 from __future__ import annotations
@@ -46,11 +47,22 @@ TEMPLATES = (
 MATCHES = "struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:array<string>,blocks:array<struct<label:string,first_word:bigint,last_word:bigint,containment:double>>>"
 
 
+class Template(NamedTuple):
+    label: str
+    words: np.ndarray   # distinct, from rare to frequent
+    needed: int         # how many of them must be present
+    longest: int        # words that a matching run may have
+
+    def anchors(self) -> np.ndarray:
+        """Words of which every match holds at least one."""
+        return self.words[:len(self.words) - self.needed + 1]
+
+
 class Templates(NamedTuple):
-    """Phrases and templates as hashed words; templates are ordered from rare to frequent."""
+    """Phrases and templates as hashed words."""
 
     phrases: tuple[tuple[str, np.ndarray], ...]
-    templates: tuple[tuple[str, np.ndarray, int], ...]   # label, words, how many must be present
+    templates: tuple[Template, ...]
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -69,9 +81,10 @@ def order_templates(docs: DataFrame, text: str = "text", threshold: float = 0.95
     counts = count_places(docs.select(F.col(text).cast("string")), places, len(vocabulary))
     ordered = []
     for label, words in templates:
-        found = np.unique(_hashes(words))
+        hashes = _hashes(words)
+        found = np.unique(hashes)
         found = found[np.argsort(counts[np.searchsorted(vocabulary, found)], kind="stable")]
-        ordered.append((label, found, int(np.ceil(threshold * len(found) - 1e-9))))
+        ordered.append(Template(label, found, int(np.ceil(threshold * len(found) - 1e-9)), 2 * len(hashes)))
     return Templates(tuple((label, _hashes(phrase)) for phrase, label in phrases.items()), tuple(ordered))
 
 
@@ -86,23 +99,48 @@ def _phrase_places(piece: Piece, phrase: np.ndarray) -> np.ndarray:
     return at[np.searchsorted(piece.bounds, at, "right") == np.searchsorted(piece.bounds, at + len(phrase) - 1, "right")]
 
 
-def _blocks(piece: Piece, templates, rare: np.ndarray) -> Iterator[tuple[int, str, int, int, float]]:
-    """Matching blocks: the word that starts each, its label, its end and its containment."""
+def _runs(words: np.ndarray, template: Template) -> Iterator[tuple[int, int, float]]:
+    """First and last word and containment of the runs in ``words`` that match a template."""
+    latest: dict[int, int] = {}   # template words by where they last stood, the latest at the end
+    best = None
+    at = np.flatnonzero(np.isin(words, template.words))
+    for last, word in zip(at.tolist(), words[at].tolist()):
+        latest.pop(word, None)
+        latest[word] = last
+        if len(latest) < template.needed:
+            continue
+        for held, first in enumerate(reversed(latest.values()), 1):
+            if last - first >= template.longest:
+                break
+            if held < template.needed:
+                continue
+            if best and first > best[2]:
+                yield best[1:]
+                best = None
+            alike = held / (len(template.words) + last - first + 1 - held)
+            if best is None or alike > best[0]:
+                best = alike, first, last, held / len(template.words)
+    if best:
+        yield best[1:]
+
+
+def _blocks(piece: Piece, templates: tuple[Template, ...], rare: np.ndarray) -> Iterator[tuple[int, str, int, float]]:
+    """Matching runs: the word that starts each, its label, its end and its containment."""
     near = np.minimum(np.searchsorted(rare, piece.words), len(rare) - 1)
     hits = np.flatnonzero(rare[near] == piece.words)
-    if not len(hits):
-        return
-    breaks = np.union1d(np.searchsorted(piece.starts, np.flatnonzero(piece.data == 10)), piece.bounds)
-    for block in np.unique(np.searchsorted(breaks, hits, "right")):
-        start, end = int(breaks[block - 1]), int(breaks[block])
-        words = np.unique(piece.words[start:end])
-        for label, template, needed in templates:
-            if len(words) < needed:
-                continue
-            present = np.isin(template, words, assume_unique=True)
-            first = int(np.argmax(present))
-            if present[first] and len(template) - first >= needed and present.sum() >= needed:
-                yield start, label, end - 1, float(present.mean())
+    for template in templates if len(hits) else ():
+        anchors = hits[np.isin(piece.words[hits], template.anchors())]
+        if not len(anchors):
+            continue
+        row = np.searchsorted(piece.bounds, anchors, "right")
+        starts = np.maximum(anchors - template.longest + 1, piece.bounds[row - 1])
+        ends = np.minimum(anchors + template.longest, piece.bounds[row])
+        apart = starts[1:] >= ends[:-1]
+        for start, end in zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()):
+            words = piece.words[start:end]
+            if np.isin(template.words, words).sum() >= template.needed:
+                for first, last, share in _runs(words, template):
+                    yield start + first, template.label, start + last, share
 
 
 def find_licenses(docs: DataFrame, templates: Templates, text: str = "text") -> DataFrame:
@@ -111,8 +149,8 @@ def find_licenses(docs: DataFrame, templates: Templates, text: str = "text") ->
     Words are runs of letters and digits, with A-Z as a-z and every character
     beyond ASCII as a letter; they are numbered from 0.  ``n_base``,
     ``first_word``, ``last_word`` and ``base_labels`` describe the places where a
-    phrase's words follow each other.  ``blocks`` lists the lines that match a
-    template, with their labels, first and last words and containment.
+    phrase's words follow each other.  ``blocks`` lists the runs of words that
+    match a template, with their labels, first and last words and containment.
 
     Null and empty texts have no words and no matches.  A column named
     ``licenses`` is replaced; repeated rows get equal results.
@@ -122,7 +160,7 @@ def find_licenses(docs: DataFrame, templates: Templates, text: str = "text") ->
     @F.arrow_udf(MATCHES)
     def scan(texts: pa.Array) -> pa.Array:
         phrases, ordered = shared.value
-        rare = np.unique(np.concatenate([words[:len(words) - needed + 1] for _, words, needed in ordered]))
+        rare = np.unique(np.concatenate([template.anchors() for template in ordered]))
         rows = [{"n_words": 0, "n_base": 0, "first_word": None, "last_word": None, "base_labels": [], "blocks": []} for _ in range(len(texts))]
         for piece in pieces(texts, NOT_ALNUM):
             for row, count in enumerate(np.diff(piece.bounds).tolist()):

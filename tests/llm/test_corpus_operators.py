@@ -157,6 +157,20 @@ def test_licenses_by_phrase_and_by_template(spark):
     assert all(found[k].n_base == 0 and not found[k].blocks for k in (2, 4, 5, 6))
 
 
+def test_license_notices_may_wrap(spark):
+    texts = [
+        "Copyright\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are\n# met:",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "of this software and associated documentation files",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    found = [r.licenses.blocks for r in licenses.find_licenses(docs, licenses.order_templates(docs)).orderBy("doc_id").collect()]
+    assert [[(b.label, b.first_word, b.last_word, b.containment) for b in blocks] for blocks in found] == [
+        [("mit", 1, 20, 1.0)], [("bsd", 0, 20, 1.0)], [("mpl-2", 0, 16, 1.0)], [], []]
+
+
 def test_toxicity_learns_stems_and_leaves_other_texts_alone(spark):
     rows = []
     for k in range(400):
