@@ -3,12 +3,14 @@
 The second part is an exact set-similarity join of runs of words with
 templates.  A run may cross line breaks, since notices are wrapped, and is at
 most twice as long as the template.  It matches when it contains at least a
-given share of the template's distinct words.  Template words are ordered by
-their frequency in the whole corpus, rarest first.  A template of n words of
-which k must be present is only compared with the surroundings of its n - k + 1
-rarest words (prefix filter), and only where k words or more are present.  No
-matching run is missed; of overlapping ones, the one most like the template
-is given.
+given share of the template's distinct words, so that a few may be changed or
+missing, but none of those that name the license: with another name or version
+it is another license.  Template words are ordered by their frequency in the
+whole corpus, rarest first.  A template is only compared with the surroundings
+of its rarest naming word or, if it has none and k of its n words must be
+present, of its n - k + 1 rarest words (prefix filter), and only where k words
+or more are present.  No matching run is missed; of overlapping ones, the one
+most like the template is given.
 """
 
 from __future__ import annotations
@@ -30,18 +32,18 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Usual wordings of license notices.
+#: Usual wordings of license notices, each with the words that tell its license from others.
 TEMPLATES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at apache org"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ""),
+    ("apache-2", "licensed under the apache license version 2 0", "apache 2"),
+    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at apache org", "apache"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general 2"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general 3"),
+    ("lgpl-3", "licensed under the gnu lesser general public license version 3", "gnu lesser 3"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ""),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", "commons attribution"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "commons noncommercial"),
 )
 
 MATCHES = "struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:array<string>,blocks:array<struct<label:string,first_word:bigint,last_word:bigint,containment:double>>>"
@@ -51,11 +53,12 @@ class Template(NamedTuple):
     label: str
     words: np.ndarray   # distinct, from rare to frequent
     needed: int         # how many of them must be present
+    naming: np.ndarray  # those that must all be present, from rare to frequent
     longest: int        # words that a matching run may have
 
     def anchors(self) -> np.ndarray:
         """Words of which every match holds at least one."""
-        return self.words[:len(self.words) - self.needed + 1]
+        return self.naming[:1] if len(self.naming) else self.words[:len(self.words) - self.needed + 1]
 
 
 class Templates(NamedTuple):
@@ -69,9 +72,9 @@ def _hashes(text: str) -> np.ndarray:
     return next(pieces(pa.array([text]), NOT_ALNUM)).words
 
 
-def order_templates(docs: DataFrame, text: str = "text", threshold: float = 0.95, phrases=PHRASES, templates=TEMPLATES) -> Templates:
+def order_templates(docs: DataFrame, text: str = "text", threshold: float = 0.8, phrases=PHRASES, templates=TEMPLATES) -> Templates:
     """Order the templates' words by how often the whole corpus uses them."""
-    vocabulary = np.unique(np.concatenate([_hashes(words) for _, words in templates]))
+    vocabulary = np.unique(np.concatenate([_hashes(words) for _, words, _ in templates]))
 
     def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for piece in pieces(batch[0], NOT_ALNUM):
@@ -80,11 +83,11 @@ def order_templates(docs: DataFrame, text: str = "text", threshold: float = 0.95
 
     counts = count_places(docs.select(F.col(text).cast("string")), places, len(vocabulary))
     ordered = []
-    for label, words in templates:
+    for label, words, naming in templates:
         hashes = _hashes(words)
         found = np.unique(hashes)
         found = found[np.argsort(counts[np.searchsorted(vocabulary, found)], kind="stable")]
-        ordered.append(Template(label, found, int(np.ceil(threshold * len(found) - 1e-9)), 2 * len(hashes)))
+        ordered.append(Template(label, found, int(np.ceil(threshold * len(found) - 1e-9)), found[np.isin(found, _hashes(naming))], 2 * len(hashes)))
     return Templates(tuple((label, _hashes(phrase)) for phrase, label in phrases.items()), tuple(ordered))
 
 
@@ -103,16 +106,18 @@ def _runs(words: np.ndarray, template: Template) -> Iterator[tuple[int, int, flo
     """First and last word and containment of the runs in ``words`` that match a template."""
     latest: dict[int, int] = {}   # template words by where they last stood, the latest at the end
     best = None
+    naming = template.naming.tolist()
     at = np.flatnonzero(np.isin(words, template.words))
     for last, word in zip(at.tolist(), words[at].tolist()):
         latest.pop(word, None)
         latest[word] = last
-        if len(latest) < template.needed:
+        if len(latest) < template.needed or not all(name in latest for name in naming):
             continue
+        named = min((latest[name] for name in naming), default=last)
         for held, first in enumerate(reversed(latest.values()), 1):
             if last - first >= template.longest:
                 break
-            if held < template.needed:
+            if held < template.needed or first > named:
                 continue
             if best and first > best[2]:
                 yield best[1:]

@@ -171,6 +171,24 @@ def test_license_notices_may_wrap(spark):
         [("mit", 1, 20, 1.0)], [("bsd", 0, 20, 1.0)], [("mpl-2", 0, 16, 1.0)], [], []]
 
 
+def test_license_notices_may_differ_in_some_words(spark):
+    texts = {
+        "Permission is hereby given, free of charge, to any person obtaining a copy of this program and associated documentation files": {"mit"},
+        "Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met": {"bsd"},
+        "Distributed under the Apache License, Version 2.0": {"apache-2"},
+        "Released under the GNU General Public License, version 2": {"gpl-2"},
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0": {"mpl-2"},
+        "Licensed under the Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "Licensed under the Eclipse License, Version 2.0": set(),
+        "Licensed under the GNU General Public License, version 1": set(),
+        "You may not use this room except in compliance with the rules; you may obtain a copy of them at the desk": set(),
+        "The person in charge is free to copy any of the files and documentation of this software": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    found = [r.licenses.blocks for r in licenses.find_licenses(docs, licenses.order_templates(docs)).orderBy("doc_id").collect()]
+    assert [{b.label for b in blocks} for blocks in found] == list(texts.values())
+
+
 def test_toxicity_learns_stems_and_leaves_other_texts_alone(spark):
     rows = []
     for k in range(400):
