@@ -110,3 +110,15 @@ def test_table_stream_reads_a_file_or_a_folder(spark, sf_dir, scratch):
                  .option("checkpointLocation", out + "_state").start(out))
         query.awaitTermination()
         assert spark.read.parquet(out).count() == log.count()
+
+
+def test_context_join_pairs_rows_that_come_late(spark, sf_dir, scratch):
+    """Both tables as folders whose first file holds the latest times."""
+    base = os.path.join(scratch, "late")
+    os.makedirs(base)
+    os.symlink(os.path.join(sf_dir, "doors.parquet"), os.path.join(base, "doors.parquet"))
+    for name, cut in (("access_log", "2025-03-01"), ("device_readings", "2025-02-01")):
+        rows = table(spark, sf_dir, name)
+        for part in (F.col("ts") >= cut, F.col("ts") < cut):
+            rows.where(part).coalesce(1).write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
+    assert_same(S.context_stream_join(spark, base), duck(sf_dir), Q.CONTEXT_STREAM_JOIN_SQL)
