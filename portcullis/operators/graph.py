@@ -140,22 +140,29 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.join(sizes, "component_id").select("person_id", "component_id", "component_size")
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """Communities by synchronous weighted label propagation (ties: smallest label)."""
+def label_propagation(edges: DataFrame, max_rounds: int = 1000, seed: int = 3) -> DataFrame:
+    """Communities by weighted label propagation (ties: the node's own label, then the smallest).
+
+    Only a seeded half of the nodes may change in a round, which keeps
+    neighbours from swapping labels back and forth.  Stops when every node has
+    the label that weighs most among its neighbours.
+    """
     arcs = pinned(directed(edges))
     start = arcs.select(F.col("src").alias("person_id")).distinct().withColumn("community_id", F.col("person_id"))
+    rounds = count(1)
 
     def step(labels: DataFrame) -> DataFrame:
         votes = (arcs.join(labels.withColumnRenamed("person_id", "src"), "src")
-                 .groupBy(F.col("dst").alias("person_id"), "community_id").agg(F.sum("weight").alias("w")))
-        best = Window.partitionBy("person_id").orderBy(F.col("w").desc(), F.col("community_id").asc())
-        chosen = (votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-                  .select("person_id", F.col("community_id").alias("new_id")))
-        return labels.join(chosen, "person_id").select(
-            "person_id", F.col("new_id").alias("community_id"),
+                 .groupBy(F.col("dst").alias("person_id"), F.col("community_id").alias("new_id")).agg(F.sum("weight").alias("w")))
+        best = Window.partitionBy("person_id").orderBy(
+            F.col("w").desc(), (F.col("new_id") != F.col("community_id")).asc(), F.col("new_id").asc())
+        chosen = votes.join(labels, "person_id").withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+        may_move = F.abs(F.xxhash64("person_id", F.lit(seed), F.lit(next(rounds)))) % 2 == 0
+        return chosen.select(
+            "person_id", F.when(may_move, F.col("new_id")).otherwise(F.col("community_id")).alias("community_id"),
             (F.col("new_id") != F.col("community_id")).cast("double").alias(DELTA))
 
-    labels = iterate(start, step, 0.0, max_rounds).state
+    labels = iterate(start, step, 0.0, max_rounds).settled()
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return labels.join(sizes, "community_id").select("person_id", "community_id", "community_size")
 

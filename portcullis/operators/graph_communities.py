@@ -68,7 +68,7 @@ def maximal_cliques(edges: DataFrame, min_size: int = 3) -> DataFrame:
         search, "members array<string>, clique_size int")
 
 
-def louvain_communities(edges: DataFrame, max_rounds: int = 30, seed: int = 3) -> DataFrame:
+def louvain_communities(edges: DataFrame, max_rounds: int = 1000, seed: int = 3) -> DataFrame:
     """Communities by modularity optimisation: parallel local moving, one level.
 
     Each round every node computes the modularity gain of joining each
@@ -109,7 +109,7 @@ def louvain_communities(edges: DataFrame, max_rounds: int = 30, seed: int = 3) -
 
     # Stops once no node would gain by moving (not merely when the allowed half did not move).  A round
     # reads the state four times, so the state is checkpointed every round to keep plans flat.
-    result = iterate(start, step, 0.0, max_rounds, checkpoint_every=1).state
+    result = iterate(start, step, 0.0, max_rounds, checkpoint_every=1).settled()
     sizes = result.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return result.join(sizes, "community_id").select("person_id", "community_id", "community_size")
 

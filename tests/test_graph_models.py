@@ -7,7 +7,8 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from portcullis.operators.graph_communities import _bron_kerbosch, modularity
+from portcullis.operators.graph import label_propagation
+from portcullis.operators.graph_communities import _bron_kerbosch, louvain_communities, modularity
 from portcullis.plans import graph_models as P
 from portcullis.plans.graph import strong
 
@@ -45,6 +46,19 @@ def test_louvain_improves_on_singletons(spark, sf_dir, adjacency):
     assert modularity(edges, communities) > modularity(edges, singles)
 
 
+def test_communities_are_final_or_an_error(spark):
+    pairs = [("a", "b"), ("p", "q"), ("q", "r"), ("r", "s")]
+    edges = spark.createDataFrame([(*pair, 1) for pair in pairs], "person_a string, person_b string, weight long").coalesce(1)
+    label = {r.person_id: r.community_id for r in label_propagation(edges).collect()}
+    assert label["a"] == label["b"]
+    for node in label:
+        near = [label[b if a == node else a] for a, b in pairs if node in (a, b)]
+        assert near.count(label[node]) == max(near.count(other) for other in near)
+    for search in (label_propagation, louvain_communities):
+        with pytest.raises(RuntimeError):
+            search(edges, max_rounds=1)
+
+
 def test_embeddings_and_links(spark, sf_dir, adjacency):
     emb = P.node_embeddings_random_walk(spark, sf_dir).collect()
     assert {r.person_id for r in emb} == set(adjacency)
