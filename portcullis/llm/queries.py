@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portcullis.llm import bpe, hamming, importance, licenses, mixing, ngram_join, quality_rules, sharding, toxicity, warc
+from portcullis.llm import bpe, hamming, importance, licenses, mixing, ngram_join, quality_rules, sharding, toxicity, url_rules, warc
 from portcullis.llm.labelled import label_documents
 from portcullis.operators.iterate import materialize
 from portcullis.session import work_dir
@@ -102,3 +102,16 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest sign codes of every hundredth vector, among all vectors."""
     codes = materialize(table(spark, base_dir, "embeddings").select("vec_id", hamming.sign_code(F.col("embedding")).alias("code")), "codes")
     return hamming.nearest_codes(codes, codes.where("vec_id % 100 = 0"))
+
+
+#: Addresses whose treatment is agreed, whatever words their hosts hold.
+AGREED_URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by agreed rules first and then by words in its host."""
+    agreed = spark.createDataFrame([(rule, verdict, 1) for rule, verdict in AGREED_URL_RULES], "rule string, verdict string, priority int")
+    judged = url_rules.judge_urls(table(spark, base_dir, "pages").select("page_id", "url"), agreed.unionByName(url_rules.host_word_rules(spark)))
+    return judged.select("page_id", "host", "path", F.when(F.col("found.priority") == 1, F.col("found.rule")).alias("rule"),
+                         F.coalesce("found.verdict", F.lit("allow")).alias("verdict"),
+                         F.when(F.col("found.priority") == 0, F.col("found.rule")).alias("word_rule"))
