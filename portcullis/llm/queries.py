@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portcullis.llm import bpe, hamming, importance, licenses, mixing, ngram_join, quality_rules, sharding, toxicity, url_rules, warc
+from portcullis.llm import bpe, hamming, importance, licenses, merkle, mixing, ngram_join, quality_rules, sharding, toxicity, url_rules, warc
 from portcullis.llm.labelled import label_documents
 from portcullis.operators.iterate import materialize
 from portcullis.session import work_dir
@@ -115,3 +115,17 @@ def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", F.when(F.col("found.priority") == 1, F.col("found.rule")).alias("rule"),
                          F.coalesce("found.verdict", F.lit("allow")).alias("verdict"),
                          F.when(F.col("found.priority") == 0, F.col("found.rule")).alias("word_rule"))
+
+
+def document_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proofs for all documents, checked against a copy in which half of them have lost their line breaks.
+
+    The half is given by a hash of the id; documents without an id are unchanged.
+    """
+    text = F.col("text")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = table(spark, base_dir, "documents").select(
+        "doc_id", "source", merkle.row_digest(*fields, text).alias("leaf"),
+        F.when(changed, merkle.row_digest(*fields, F.replace(text, F.lit("\n"), F.lit("")))).alias("found"))
+    return merkle.prove(leaves, "source", "doc_id").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified", "source")
