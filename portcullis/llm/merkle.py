@@ -156,3 +156,14 @@ def prove(leaves: DataFrame, group: str, order: str, fan: int = FAN, height: int
     name = F.when(F.col("tree") != "n", F.substring("tree", 2, 1 << 30))
     return proven.select(name.cast(types[group]).alias(group), F.col("order").cast(types[order]).alias(order), "leaf", "subroot", "root",
                          "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def prove_documents(docs: DataFrame, found_text: str = "found_text") -> DataFrame:
+    """Check each document, as its text is found now, against the root of the documents as they were.
+
+    ``docs`` has ``doc_id``, ``source``, ``lang``, ``n_chars`` and ``text``, and the present text in
+    ``found_text``; any of them may be null.  Sources are the groups.  The result is that of ``prove``.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, F.col(found_text)).alias("found"))
+    return prove(leaves, "source", "doc_id")

@@ -7,7 +7,7 @@ from hashlib import sha256
 
 import pytest
 
-from portcullis.llm import merkle, queries
+from portcullis.llm import merkle
 
 
 def h(text: str) -> str:
@@ -66,12 +66,10 @@ def test_few_leaves(spark):
     assert lone.root == lone.subroot == lone.leaf == lone.folded_root and lone.proof_sha256 == h("") and lone.verified
 
 
-def test_documents_without_line_breaks_fail_their_proof(spark, scratch):
-    rows = [(0, "a", "en", 3, "a\nb"), (1, "a", "en", 3, "a\nb"), (2, None, None, None, None), (3, "b", "en", 2, "é "), (None, "b", "en", 2, "c\n"),
-            *((k, "b", "en", 9, "line\nline") for k in range(10, 30))]
-    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars int, text string").write.parquet(f"{scratch}/documents.parquet")
-    got = {r.doc_id: r for r in queries.document_proofs(spark, scratch).collect()}
-    from zlib import crc32
-    changed = {r[0] for r in rows if r[0] is not None and crc32(str(r[0]).encode()) % 2 == 0 and "\n" in (r[4] or "")}
-    assert {k for k, r in got.items() if not r.verified} == changed and changed
+def test_changed_documents_fail_their_proof(spark):
+    texts = [(0, "a", "en", 3, "a\nb", "a\nb"), (1, "a", "en", 3, "a\nb", "ab"), (2, None, None, None, None, None), (3, "b", "en", 2, "é ", "é "),
+             (None, "b", "en", 2, "c\n", "c\n"), (4, "b", "en", 0, "", None), *((k, "b", "en", 9, "same", "same") for k in range(10, 30))]
+    docs = spark.createDataFrame(texts, "doc_id long, source string, lang string, n_chars int, text string, found_text string")
+    got = {r.doc_id: r for r in merkle.prove_documents(docs).collect()}
+    assert {k for k, r in got.items() if not r.verified} == {1, 4} and len(got) == len(texts)
     assert got[3].leaf == h("1:31:b2:en1:23:é ") and got[2].leaf == h("1:2----") and len({r.root for r in got.values()}) == 1
