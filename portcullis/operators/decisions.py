@@ -20,10 +20,14 @@ def _rule_holds(events: DataFrame, rules: DataFrame, keys: list[str], condition,
 
 
 def access_decisions(events: DataFrame, doors: DataFrame, facilities: DataFrame, permissions: DataFrame,
-                     blocklist: DataFrame, restrictions: DataFrame) -> DataFrame:
-    """Decision and first failing rule per event: blocklisted, lockdown, no_permission, time_restricted."""
-    base = events.where(F.col("person_id").isNotNull() & F.col("door_id").isNotNull()).select(
-        "event_id", "person_id", "door_id", "ts", "access_result")
+                     blocklist: DataFrame, restrictions: DataFrame, known_only: bool = True) -> DataFrame:
+    """Decision and first failing rule per event: blocklisted, lockdown, no_permission, time_restricted.
+
+    Events without a person or door are left out if ``known_only``; else they match no rule row and are denied.
+    """
+    base = events.select("event_id", "person_id", "door_id", "ts", "access_result")
+    if known_only:
+        base = base.where(F.col("person_id").isNotNull() & F.col("door_id").isNotNull())
     blocked = _rule_holds(base, blocklist.select(clean_id("person_id").alias("person_id"), "blocked_at"),
                           ["person_id"], F.col("r.blocked_at") <= F.col("e.ts"), "_blocked")
     permitted = _rule_holds(

@@ -225,13 +225,15 @@ def upsert(existing: DataFrame, updates: DataFrame, keys: list[str]) -> DataFram
     return existing.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
-def baseline_upsert(events: DataFrame, split: str = "2025-02-20") -> DataFrame:
-    """Baselines of the window from ``split`` upserted over those of the window before it."""
+def baseline_upsert(events: DataFrame, table_dir: str, split: str = "2025-02-20") -> DataFrame:
+    """Merge the baselines of the window before ``split``, then those of the window from it on, into the table in ``table_dir``."""
     cut = F.to_timestamp(F.lit(split))
     old_rows = events.where(F.col("ts") < cut)
     old = hour_baselines(old_rows).drop("first_ts").withColumn("window_start", old_rows.select(F.min("ts")).scalar())
     new = hour_baselines(events.where(F.col("ts") >= cut)).drop("first_ts").withColumn("window_start", cut)
-    return upsert(old, new, ["entity_type", "entity_id", "metric"])
+    keys = ["entity_type", "entity_id", "metric"]
+    upsert_dimension(events.sparkSession, old, table_dir, keys)
+    return upsert_dimension(events.sparkSession, new, table_dir, keys)
 
 
 def materialize_bucket_counts(spark: SparkSession, counts: DataFrame, table_dir: str, refresh_from=None) -> None:

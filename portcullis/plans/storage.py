@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portcullis.operators import corrections as CO
 from portcullis.operators import dimensions as DM
 from portcullis.operators import storage as ST
 from portcullis.operators import summaries as SU
@@ -91,7 +92,8 @@ SELECT * EXCLUDE (n) FROM (SELECT *, row_number() OVER (PARTITION BY event_id OR
 
 
 def baseline_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ST.baseline_upsert(events(spark, base_dir))
+    """The baseline table after two windows were merged into it."""
+    return ST.baseline_upsert(events(spark, base_dir), work_dir(spark, "person_baselines"))
 
 
 BASELINE_UPSERT_SQL = with_events_sql("""
@@ -123,3 +125,29 @@ def people_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person dimension after upserting the cleaned HR export into it."""
     current = DM.people_current(table(spark, base_dir, "people"))
     return ST.upsert_dimension(spark, current, work_dir(spark, "people_dimension"), ["person_id"])
+
+
+def event_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events after all updates and deletions of the register, as a reader of the corrected table sees them."""
+    folder = work_dir(spark, "event_corrections")
+    CO.merge_corrections(spark, events(spark, base_dir), table(spark, base_dir, "governance_records"), folder, run_id=0)
+    return CO.read_corrected(spark, folder).select("event_id", "ts", "person_id", "door_id", "access_result", "updates", "last_changed_at")
+
+
+EVENT_CORRECTIONS_SQL = with_events_sql(r"""
+WITH changes AS (
+  SELECT event_id, lower(trim(operation)) AS operation, changed_at, record_id, trim(door_id) AS door_id,
+         CASE WHEN regexp_replace(lower(trim(access_result)), '\.$', '') IN ('granted', 'success', 'allow') THEN 'Granted'
+              WHEN regexp_replace(lower(trim(access_result)), '\.$', '') IN ('denied', 'failure', 'rejected') THEN 'Denied' END AS access_result
+  FROM governance_records
+  WHERE kind = 'correction' AND changed_at IS NOT NULL AND lower(trim(operation)) IN ('update', 'delete')),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY changed_at, record_id) AS nth FROM changes),
+state AS (
+  SELECT event_id, count(*) FILTER (operation = 'update') AS updates, max(changed_at) FILTER (operation = 'update') AS last_changed_at,
+         arg_max(access_result, nth) FILTER (operation = 'update' AND access_result IS NOT NULL) AS access_result,
+         arg_max(door_id, nth) FILTER (operation = 'update' AND door_id IS NOT NULL) AS door_id, bool_or(operation = 'delete') AS deleted
+  FROM ranked GROUP BY event_id)
+SELECT e.event_id, e.ts, e.person_id, coalesce(s.door_id, e.door_id) AS door_id, coalesce(s.access_result, e.access_result) AS access_result,
+       coalesce(s.updates, 0) AS updates, s.last_changed_at
+FROM events e LEFT JOIN state s USING (event_id) WHERE NOT coalesce(s.deleted, false)
+""")

@@ -53,3 +53,15 @@ SELECT s.event_id, r.reading_id, s.device_id, s.event_ts, r.ts AS reading_ts, s.
        least(1.0, s.threat_level / 10.0 + 0.1) AS confidence
 FROM s JOIN device_readings r ON r.device_id = s.device_id AND abs(epoch_us(r.ts) - epoch_us(s.event_ts)) <= 30000000
 """)
+
+
+DEAD_LETTER_REPLAY_SQL = r"""
+WITH letters AS (
+  SELECT *, CASE WHEN access_result IS NULL OR regexp_replace(lower(trim(access_result)), '\.$', '')
+                      NOT IN ('granted', 'success', 'allow', 'denied', 'failure', 'rejected') THEN 'unknown_result'
+                 WHEN raw_data IS NOT NULL AND NOT CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'OBJECT' ELSE false END
+                 THEN 'bad_raw_data' END AS error
+  FROM access_log)
+SELECT event_id, ts, person_id, door_id, access_result, raw_data, ingested_at, error
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS n FROM letters WHERE error IS NOT NULL) WHERE n = 1
+"""

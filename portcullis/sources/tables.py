@@ -60,6 +60,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ticket_id", S), ("event_id", S), ("person_id", S), ("door_id", S), ("status", S),
         ("threat_score", I), ("created_at", TS), ("assigned_to", S), ("resolved_at", TS),
         ("resolution_type", S), ("resolution_notes", S)),
+    "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
+    "governance_records": _schema(
+        ("record_id", L), ("kind", S), ("event_id", S), ("operation", S), ("access_result", S), ("door_id", S), ("changed_at", TS),
+        ("person_id", S), ("data_types", T.ArrayType(S)), ("deletion_date", TS), ("status", S), ("completed_at", TS),
+        ("detected_at", TS), ("category", S), ("estimated_affected", L),
+        ("assessment", _schema(("identity_theft_risk", B), ("financial_loss_risk", B), ("discrimination_risk", B), ("children_affected", B))),
+        ("supervisor_notified_at", TS), ("individuals_notified_at", TS), ("activity_name", S), ("purposes", T.ArrayType(S)),
+        ("data_subjects", L), ("automated_processing", B), ("created_at", TS), ("report_completed_at", TS),
+        ("destination_country", S), ("transfer_mechanism", S), ("authorized_at", TS), ("next_review_at", TS)),
+    "biometric_sessions": _schema(
+        ("session_id", L), ("person_id", S), ("recorded_at", TS), ("keys", T.ArrayType(_schema(("press", D), ("release", D)))),
+        ("steps", T.ArrayType(_schema(("stride", D), ("step_time", D), ("sway", D))))),
+    "outside_context": _schema(
+        ("observation_id", L), ("kind", S), ("facility_id", S), ("observed_at", TS), ("condition", S), ("temperature", D),
+        ("precipitation", D), ("wind", D), ("lightning", B), ("body", S), ("ends_at", TS), ("sentiment", D)),
+    "model_predictions": _schema(
+        ("prediction_id", L), ("model_name", S), ("model_version", S), ("score", D), ("label", B), ("predicted_at", TS)),
 }
 
 
