@@ -15,10 +15,11 @@ FORMULA_PREFIXES = "=+-@"
 
 
 def _sanitize(name: str | None) -> str:
-    text = unicodedata.normalize("NFKC", name or "")
-    text = "".join(ch for ch in text if unicodedata.category(ch) not in ("Cc", "Cs"))
-    text = text.lstrip(FORMULA_PREFIXES)
-    return text.strip()
+    text, before = name or "", None
+    while text != before:
+        before = text
+        text = _CONTROL.sub("", unicodedata.normalize("NFKC", text)).lstrip(FORMULA_PREFIXES).strip()
+    return text
 
 
 def _name_key(name: str | None) -> str | None:
@@ -31,7 +32,7 @@ def _name_key(name: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def sanitize_name(names: pd.Series) -> pd.Series:
-    """NFKC, no control or surrogate characters, no leading formula signs, trimmed."""
+    """NFKC, no control or surrogate characters, no leading formula signs, trimmed; repeated until nothing changes."""
     return names.map(lambda v: _sanitize(None if pd.isna(v) else v))
 
 

@@ -37,8 +37,7 @@ def dsar_metrics(dsar: DataFrame, recent_days: int = 90, due_days: int = 7, as_o
     now = _as_of(dsar, as_of)
     recent = F.col("received_date") > now - F.expr(f"INTERVAL {int(recent_days)} DAYS")
     completed = recent & (_status() == "completed") & F.col("fulfilled_date").isNotNull()
-    due_soon = (_status().isin(*OPEN_STATUSES) & (F.col("due_date") >= now)
-                & (F.col("due_date") <= now + F.expr(f"INTERVAL {int(due_days)} DAYS")))
+    due_soon = _status().isin(*OPEN_STATUSES) & (F.col("due_date") <= now + F.expr(f"INTERVAL {int(due_days)} DAYS"))
     response_days = (F.unix_micros("fulfilled_date") - F.unix_micros("received_date")) / DAY_MICROS
     agg = dsar.agg(F.count(F.when(completed, 1)).alias("completed"),
                    F.count(F.when(completed & (F.col("fulfilled_date") <= F.col("due_date")), 1)).alias("_on_time"),

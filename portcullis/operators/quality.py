@@ -104,3 +104,29 @@ def event_fingerprints(events: DataFrame) -> DataFrame:
     printed = events.select("event_id", fingerprint().alias("fingerprint"))
     shared = printed.groupBy(F.col("fingerprint").alias("_fp")).agg(F.count_distinct("event_id").alias("shared"))
     return printed.join(shared, printed["fingerprint"] == shared["_fp"]).select("event_id", "fingerprint", "shared")
+
+
+# Kinds of personal data, the parts of column names that show them, and how sensitive each is.
+PERSONAL_DATA = {
+    "person_id": (70, ("id",)), "names": (60, ("name",)), "email": (50, ("email",)), "phone": (10, ("phone", "mobile")), "badge_id": (10, ("badge_id", "card_id")),
+    "biometric_data": (95, ("biometric", "fingerprint")), "location_data": (35, ("door_id", "location", "building", "floor")),
+    "access_logs": (40, ("timestamp", "access_time", "access_result")), "department": (30, ("department", "group")),
+    "clearance": (10, ("clearance", "access_level")),
+}
+
+
+def column_privacy_classes(table: DataFrame, name: str) -> DataFrame:
+    """Kinds and sensitivity of personal data in each column, by its name and, for e-mail addresses, by all of its values."""
+    text = {c for c, kind in table.dtypes if kind == "string"}
+    found = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.coalesce(F.bool_or(F.contains(c, F.lit("@"))), F.lit(False)).alias("mail") if c in text else F.lit(False).alias("mail"),
+                               F.array(*[F.lit(k) for k, (_, parts) in PERSONAL_DATA.items() if any(p in c.lower() for p in parts)])
+                               .cast("array<string>").alias("by_name")) for c in table.columns])
+    columns = table.agg(found.alias("columns")).select(F.explode("columns").alias("c")).select("c.*")
+    kinds = F.array_sort(F.array_distinct(F.when(F.col("mail"), F.array_append("by_name", F.lit("email"))).otherwise(F.col("by_name"))))
+    scores = F.lit(10)
+    for kind, (worth, _) in PERSONAL_DATA.items():
+        scores = F.greatest(scores, F.when(F.array_contains("data_types", kind), worth))
+    level = F.when(F.col("score") >= 85, "special_category").when(F.col("score") >= 60, "confidential").when(F.col("score") >= 30, "internal").otherwise("public")
+    return (columns.withColumn("data_types", kinds).withColumn("score", scores)
+            .select(F.lit(name).alias("table_name"), "column_name", "data_types", "score", level.alias("sensitivity")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import compliance as CO
+from portcullis.operators import governance as GV
 from portcullis.operators.decisions import access_decisions as evaluate_access
 from portcullis.plans.load import events, shared_events, table, with_events_sql
 
@@ -35,7 +36,7 @@ WITH a AS (SELECT max(received_date) AS now FROM dsar_requests),
                   avg((epoch_us(fulfilled_date) - epoch_us(received_date)) / 86400000000)
                       FILTER (WHERE received_date > now - INTERVAL 90 DAYS AND lower(trim(status)) = 'completed'
                                 AND fulfilled_date IS NOT NULL) AS mean_response_days,
-                  count(*) FILTER (WHERE lower(trim(status)) IN ('pending', 'in_progress') AND due_date >= now
+                  count(*) FILTER (WHERE lower(trim(status)) IN ('pending', 'in_progress')
                                      AND due_date <= now + INTERVAL 7 DAYS) AS due_7d
            FROM dsar_requests, a)
 SELECT completed, CASE WHEN completed = 0 THEN 0.0 ELSE on_time / completed END AS on_time_rate,
@@ -207,3 +208,94 @@ SELECT event_id, person_id, door_id, CASE WHEN reason IS NULL THEN 'Granted' ELS
        (CASE WHEN reason IS NULL THEN 'Granted' ELSE 'Denied' END) = access_result AS matches
 FROM r
 """)
+
+
+def retention_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GV.retention_actions(table(spark, base_dir, "governance_records"))
+
+
+RETENTION_ACTIONS_SQL = """
+WITH due AS (
+  SELECT record_id AS deletion_id, upper(trim(person_id)) AS person_id, deletion_date,
+         list_distinct(list_filter(coalesce(data_types, []), lambda t: t IS NOT NULL)) AS types
+  FROM governance_records
+  WHERE kind = 'deletion' AND lower(trim(status)) = 'scheduled' AND deletion_date <= TIMESTAMPTZ '2025-04-07 00:00:00+00' + INTERVAL 30 DAYS),
+rows AS (SELECT * EXCLUDE (types), unnest(CASE WHEN len(types) > 0 THEN types ELSE ['biometric_templates'] END) AS data_type FROM due)
+SELECT deletion_id, person_id, data_type, deletion_date,
+       CAST(floor((epoch_us(deletion_date) - epoch_us(TIMESTAMPTZ '2025-04-07 00:00:00+00')) / 86400000000.0) AS INTEGER) AS days_remaining,
+       deletion_date <= TIMESTAMPTZ '2025-04-07 00:00:00+00' AS is_due,
+       CASE WHEN data_type = 'biometric_templates' THEN 'delete' WHEN data_type IN ('access_logs', 'user_profiles', 'analytical_data') THEN 'anonymize'
+            WHEN data_type = 'consent_records' THEN 'keep' END AS action
+FROM rows
+"""
+
+
+def breach_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GV.breach_notifications(table(spark, base_dir, "governance_records"))
+
+
+BREACH_NOTIFICATIONS_SQL = """
+WITH b AS (
+  SELECT *, list_filter(coalesce(data_types, []), lambda t: t IS NOT NULL) AS types, coalesce(estimated_affected, 0) AS people,
+         ['biometric_templates', 'health_data', 'genetic_data', 'criminal_conviction_data', 'financial_data', 'children_data'] AS high
+  FROM governance_records WHERE kind = 'breach' AND detected_at IS NOT NULL),
+s AS (
+  SELECT *, CAST(coalesce(list_sum(list_transform(types, lambda t: CASE WHEN list_contains(high, t) THEN 20 WHEN t IN ('access_logs', 'employee_data') THEN 10 ELSE 5 END)), 0)
+              + CASE WHEN people >= 10000 THEN 30 WHEN people >= 1000 THEN 20 WHEN people >= 100 THEN 10 ELSE 5 END
+              + CASE WHEN assessment.identity_theft_risk THEN 25 ELSE 0 END + CASE WHEN assessment.financial_loss_risk THEN 20 ELSE 0 END
+              + CASE WHEN assessment.discrimination_risk THEN 15 ELSE 0 END + CASE WHEN assessment.children_affected THEN 20 ELSE 0 END AS INTEGER) AS severity_score
+  FROM b),
+l AS (SELECT *, CASE WHEN severity_score >= 80 THEN 'critical' WHEN severity_score >= 60 THEN 'high' WHEN severity_score >= 40 THEN 'medium' ELSE 'low' END AS severity,
+             detected_at + INTERVAL 72 HOURS AS deadline FROM s)
+SELECT record_id AS breach_id, detected_at, severity_score, severity, deadline,
+       CASE WHEN severity = 'low' AND people < 100 AND NOT list_has_any(types, high) THEN 'not_required'
+            WHEN supervisor_notified_at <= deadline THEN 'on_time' WHEN supervisor_notified_at > deadline THEN 'late'
+            WHEN deadline < TIMESTAMPTZ '2025-04-07 00:00:00+00' THEN 'overdue' ELSE 'open' END AS notification
+FROM l
+"""
+
+
+def impact_assessment_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GV.impact_assessment_risk(table(spark, base_dir, "governance_records"))
+
+
+IMPACT_ASSESSMENT_RISK_SQL = """
+WITH a AS (
+  SELECT *, list_filter(coalesce(data_types, []), lambda t: t IS NOT NULL) AS types, list_filter(coalesce(purposes, []), lambda t: t IS NOT NULL) AS aims,
+         coalesce(data_subjects, 0) AS people, coalesce(automated_processing, false) AS automated
+  FROM governance_records WHERE kind = 'assessment'),
+r AS (
+  SELECT *, round(
+      CASE WHEN len(types) = 0 THEN 20.0::DOUBLE ELSE list_max(list_transform(types, lambda t: CASE t
+           WHEN 'biometric_templates' THEN 90 WHEN 'health_data' THEN 85 WHEN 'financial_data' THEN 75 WHEN 'location_data' THEN 70
+           WHEN 'identification_documents' THEN 60 WHEN 'employee_data' THEN 50 WHEN 'access_logs' THEN 40 ELSE 30 END))::DOUBLE END
+      * CASE WHEN len(types) > 3 THEN 1.1::DOUBLE ELSE 1 END
+      * coalesce(list_max(list_transform(aims, lambda p: CASE p WHEN 'automated_decision_making' THEN 1.4::DOUBLE WHEN 'profiling' THEN 1.3::DOUBLE
+           WHEN 'behavioral_analysis' THEN 1.2::DOUBLE ELSE 1 END)), 1)
+      * CASE WHEN people < 100 THEN 1 WHEN people < 1000 THEN 1.1::DOUBLE WHEN people < 10000 THEN 1.2::DOUBLE ELSE 1.3::DOUBLE END
+      * CASE WHEN automated THEN 1.3::DOUBLE ELSE 1 END, 2) AS risk_score
+  FROM a),
+l AS (SELECT *, CASE WHEN risk_score >= 80 THEN 'critical' WHEN risk_score >= 60 THEN 'high' WHEN risk_score >= 40 THEN 'medium' ELSE 'low' END AS level FROM r),
+q AS (SELECT *, level IN ('high', 'critical') OR list_has_any(types, ['biometric_templates', 'health_data']) OR people >= 5000
+             OR list_has_any(aims, ['behavioral_analysis', 'profiling', 'public_area_monitoring'])
+             OR (automated AND list_contains(aims, 'automated_decision_making')) AS report_required FROM l)
+SELECT record_id AS assessment_id, activity_name, risk_score, level, report_required, report_required AND report_completed_at IS NULL AS is_pending FROM q
+"""
+
+
+def transfer_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GV.transfer_review(table(spark, base_dir, "governance_records"))
+
+
+TRANSFER_REVIEW_SQL = """
+WITH t AS (
+  SELECT upper(trim(destination_country)) AS destination_country, lower(trim(transfer_mechanism)) AS transfer_mechanism, lower(trim(status)) AS status,
+         coalesce(authorized_at BETWEEN TIMESTAMPTZ '2025-04-07 00:00:00+00' - INTERVAL 90 DAYS AND TIMESTAMPTZ '2025-04-07 00:00:00+00', false) AS recent,
+         next_review_at AS review_at
+  FROM governance_records WHERE kind = 'transfer' AND destination_country IS NOT NULL AND transfer_mechanism IS NOT NULL),
+d AS (SELECT *, coalesce(status = 'approved' AND review_at <= TIMESTAMPTZ '2025-04-07 00:00:00+00' + INTERVAL 30 DAYS, false) AS due FROM t)
+SELECT destination_country, transfer_mechanism, count(*) FILTER (recent) AS transfers_90d, count(*) FILTER (recent AND status = 'approved') AS approved_90d,
+       count(*) FILTER (due) AS review_due, min(review_at) FILTER (due) AS next_review_at, count(*) FILTER (status = 'suspended') AS suspended,
+       coalesce(count(*) FILTER (recent) / nullif((SELECT count(*) FROM d WHERE recent), 0), 0.0) AS share_90d
+FROM d GROUP BY 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import dimensions as DM
@@ -117,3 +119,10 @@ def name_sanitization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return DM.entity_resolution(table(spark, base_dir, "people"))
+
+
+def column_privacy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in the columns of all tables about people."""
+    names = ("people", "access_log", "consent_log", "dsar_requests", "audit_log", "incident_tickets")
+    parts = [Q.column_privacy_classes(table(spark, base_dir, name), name) for name in names]
+    return reduce(DataFrame.unionByName, parts)
