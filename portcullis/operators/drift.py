@@ -195,3 +195,26 @@ def threshold_drift(values: DataFrame, value: str, threshold: str, tolerance: fl
         F.max(F.try_divide(F.col(value), F.col(threshold))).alias("max_ratio")).select(
         "mean_gap", "max_ratio", (F.col("mean_gap") > tolerance).alias("prediction_drift"),
         (F.col("max_ratio") > ratio_limit).alias("ratio_drift"))
+
+
+def model_version_regression(predictions: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Accuracy, precision and recall of each model version, compared with the version before it.
+
+    Versions are numbers separated by dots and compare number by number; other version texts are left out.
+    """
+    version = F.trim("model_version")
+    rows = predictions.where(F.col("score").isNotNull() & F.col("label").isNotNull() & version.rlike(r"^[0-9]+(\.[0-9]+)*$")).select(
+        F.trim("model_name").alias("model_name"), version.alias("model_version"), (F.col("score") >= threshold).alias("predicted"), "label")
+    hits = F.count_if(F.col("predicted") & F.col("label"))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    metrics = rows.groupBy("model_name", "model_version").agg(
+        F.count("*").alias("predictions"), share(F.count_if(F.col("predicted") == F.col("label")), F.count("*")).alias("accuracy"),
+        share(hits, F.count_if("predicted")).alias("precision"), share(hits, F.count_if("label")).alias("recall"))
+    order = Window.partitionBy("model_name").orderBy(F.transform(F.split("model_version", r"\."), lambda n: n.cast("decimal(38,0)")), "model_version")
+    worse = F.lit(False)
+    for metric in ("accuracy", "precision", "recall"):
+        worse = worse | F.coalesce(F.col(metric) < F.lag(metric).over(order), F.lit(False))
+    return metrics.select("*", F.lag("model_version").over(order).alias("previous_version"), worse.alias("regressed"))

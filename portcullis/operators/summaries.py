@@ -278,3 +278,15 @@ def metric_summary(values: DataFrame, key: str, value: str, percents: tuple[int,
         position = F.least(F.floor(F.col("n") * p / 100), F.col("n") - 1)
         out = out.join(cumulative.where(F.col("cum") > position).groupBy("_k").agg(F.min("v").alias(f"p{p}")), "_k")
     return out.select(F.col("_k").alias(key), "n", "mean", "min", "max", *[f"p{p}" for p in percents])
+
+
+def behaviour_summary(events: DataFrame, paths: int = 3) -> DataFrame:
+    """One row on the whole history, with the most travelled pairs of person and door."""
+    pairs = events.where("person_id is not null and door_id is not null").groupBy("person_id", "door_id").agg(F.count("*").alias("count"))
+    top = pairs.orderBy(F.desc("count"), "person_id", "door_id").limit(paths)
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("less"), "person_id", "door_id", "count")))
+    common = top.agg(F.transform(ordered, lambda p: F.struct(p.person_id.alias("person_id"), p.door_id.alias("door_id"), p["count"].alias("count")))).scalar()
+    denied = F.count_if(F.col("access_result") == "Denied")
+    return events.agg(F.count("*").alias("events"), F.count_distinct("person_id").alias("unique_users"), F.count_distinct("door_id").alias("unique_doors"),
+                      F.coalesce(F.try_divide(denied, F.count("*")), F.lit(0.0)).alias("denied_rate"), F.min("ts").alias("first_event"),
+                      F.max("ts").alias("last_event")).withColumn("common_paths", common)

@@ -110,3 +110,20 @@ WITH lp AS (SELECT upper(trim(person_id)) AS person_id, department,
                     max(selection_rate) - min(selection_rate) AS selection_gap FROM g)
 SELECT u.*, gap.accuracy_gap, gap.selection_gap FROM (SELECT * FROM g UNION ALL SELECT * FROM a) u, gap
 """
+
+
+def model_version_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return DR.model_version_regression(table(spark, base_dir, "model_predictions"))
+
+
+MODEL_VERSION_REGRESSION_SQL = r"""
+WITH p AS (SELECT trim(model_name) AS model_name, trim(model_version) AS model_version, score >= 0.5 AS predicted, label FROM model_predictions
+           WHERE score IS NOT NULL AND label IS NOT NULL AND regexp_full_match(trim(model_version), '[0-9]+(\.[0-9]+)*')),
+m AS (SELECT model_name, model_version, count(*) AS predictions, avg((predicted = label)::INT) AS accuracy,
+             coalesce(count(*) FILTER (predicted AND label) / nullif(count(*) FILTER (predicted), 0), 0.0) AS precision,
+             coalesce(count(*) FILTER (predicted AND label) / nullif(count(*) FILTER (label), 0), 0.0) AS recall
+      FROM p GROUP BY 1, 2)
+SELECT *, lag(model_version) OVER w AS previous_version,
+       coalesce(accuracy < lag(accuracy) OVER w OR precision < lag(precision) OVER w OR recall < lag(recall) OVER w, false) AS regressed
+FROM m WINDOW w AS (PARTITION BY model_name ORDER BY list_transform(string_split(model_version, '.'), lambda x: x::HUGEINT))
+"""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portcullis.operators import feature_pipeline as FP
 from portcullis.operators import features as FE
 from portcullis.plans.load import events, shared_events, table, with_events_sql
+from portcullis.session import work_dir
 
 EVENT_COLUMNS = ("event_id", "ts", "person_id", "door_id", "access_result")
 FRAME_COLUMNS = EVENT_COLUMNS + ("door_held_open_time", "device_status")
@@ -98,3 +101,21 @@ SELECT t.ticket_id, f.hour, f.day_of_week, f.is_weekend, f.is_after_hours, f.acc
 FROM incident_tickets t JOIN f USING (event_id) LEFT JOIN doors d ON d.door_id = f.door_id
 WHERE t.resolution_type IS NOT NULL
 """)
+
+
+def fitted_event_features(spark: SparkSession, base_dir: str, split: str = "2025-02-20") -> DataFrame:
+    """Features of the events from ``split`` on, by transformations learned on those before it."""
+    rows, cut = events(spark, base_dir), F.to_timestamp(F.lit(split))
+    model_dir = work_dir(spark, "event_features")
+    FP.fit_event_features(rows.where(F.col("ts") < cut), model_dir)
+    return FP.apply_event_features(rows.where(F.col("ts") >= cut), model_dir)
+
+
+FITTED_EVENT_FEATURES_SQL = with_events_sql("""
+WITH e AS (SELECT event_id, ts < TIMESTAMPTZ '2025-02-20 00:00:00+00' AS past, hour(ts) AS h, isodow(ts) - 1 AS d, door_held_open_time AS o, door_id, person_id FROM events),
+m AS (SELECT avg(h) AS mh, stddev_pop(h) AS sh, avg(d) AS md, stddev_pop(d) AS sd, avg(o) AS mo, stddev_pop(o) AS so, count(*) AS n FROM e WHERE past),
+doors_seen AS (SELECT door_id, count(*) AS k FROM e WHERE past GROUP BY 1), people_seen AS (SELECT person_id, count(*) AS k FROM e WHERE past GROUP BY 1)
+SELECT event_id, CASE WHEN sh >= 1e-9 THEN (h - mh) / sh ELSE 0 END AS hour_scaled, CASE WHEN sd >= 1e-9 THEN (d - md) / sd ELSE 0 END AS weekday_scaled,
+       coalesce(CASE WHEN so >= 1e-9 THEN (o - mo) / so END, 0) AS held_open_scaled, coalesce(a.k / n, 0) AS door_share, coalesce(b.k / n, 0) AS person_share
+FROM (SELECT * FROM e, m WHERE NOT past) x LEFT JOIN doors_seen a ON a.door_id = x.door_id LEFT JOIN people_seen b ON b.person_id = x.person_id
+""")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portcullis.operators import audit_graph as AG
 from portcullis.operators import graph as G
 from portcullis.operators.dimensions import latest_people
 from portcullis.plans.load import events, table, with_events_sql
+from portcullis.session import work_dir
 
 
 def copresence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -248,3 +250,15 @@ NEIGHBOUR_MEAN_FEATURES_SQL = _graph_sql(_NODE_FEATURES_SQL + """
 SELECT h.person_id, [h.e, h.n, avg(o.e), avg(o.n)] AS embedding
 FROM h JOIN arcs a ON a.src = h.person_id JOIN h o ON o.person_id = a.dst GROUP BY h.person_id, h.e, h.n
 """)
+
+
+def audit_graph_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edges of a snapshot of the audit log; the node table is written beside them."""
+    paths = AG.write_snapshot(spark, table(spark, base_dir, "audit_log"), work_dir(spark, "audit_graph"))
+    return spark.read.parquet(paths["edges"]).select("id", "src", "dst", "action", "ts", "edge_version")
+
+
+AUDIT_GRAPH_SNAPSHOT_SQL = """
+SELECT id, trim(actor_user_id) AS src, trim(target_user_id) AS dst, action_type AS action, ts, row_number() OVER (ORDER BY ts, id) AS edge_version
+FROM audit_log WHERE target_user_id IS NOT NULL
+"""

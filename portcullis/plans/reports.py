@@ -288,3 +288,17 @@ FROM (SELECT count(*) AS rows, count(DISTINCT event_id) AS event_id, count(DISTI
 UNPIVOT (distinct_values FOR column_name IN (event_id, ts, person_id, door_id, badge_id, access_result,
                                              badge_status, device_status))
 """)
+
+
+def behaviour_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.behaviour_summary(events(spark, base_dir))
+
+
+BEHAVIOUR_SUMMARY_SQL = with_events_sql("""
+WITH top AS (SELECT person_id, door_id, count(*) AS count FROM events WHERE person_id IS NOT NULL AND door_id IS NOT NULL
+             GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 3)
+SELECT count(*) AS events, count(DISTINCT person_id) AS unique_users, count(DISTINCT door_id) AS unique_doors,
+       coalesce(count(*) FILTER (access_result = 'Denied') / nullif(count(*), 0), 0.0) AS denied_rate, min(ts) AS first_event, max(ts) AS last_event,
+       (SELECT list(row(person_id, door_id, count) ORDER BY count DESC, person_id, door_id) FROM top) AS common_paths
+FROM events
+""")

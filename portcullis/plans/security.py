@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portcullis.functions.text_threats import threat_level, threat_score
+from portcullis.operators import biometrics as B
 from portcullis.operators import detectors as D
 from portcullis.plans.load import events, shared_events, table, with_events_sql
 
@@ -204,3 +207,39 @@ SELECT id, ts, actor_user_id, source_ip, actor_n IS NOT NULL AS actor_seen,
        actor_n IS NULL OR (source_ip IS NOT NULL AND ip_n IS NULL) AS is_anomaly
 FROM r, tops
 """
+
+
+def biometric_deviations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return B.biometric_deviations(table(spark, base_dir, "biometric_sessions"))
+
+
+BIOMETRIC_DEVIATIONS_SQL = """
+WITH typing AS (
+  SELECT session_id, upper(trim(person_id)) AS person_id, recorded_at, list_filter(keys, lambda k: k IS NOT NULL AND k.press IS NOT NULL AND k.release IS NOT NULL) AS k
+  FROM biometric_sessions WHERE keys IS NOT NULL),
+gait AS (
+  SELECT session_id, upper(trim(person_id)) AS person_id, recorded_at, list_avg(list_transform(steps, lambda s: s.stride)) AS a,
+         list_avg(list_transform(steps, lambda s: s.step_time)) AS b, list_avg(list_transform(steps, lambda s: s.sway)) AS c
+  FROM biometric_sessions WHERE steps IS NOT NULL),
+features AS (
+  SELECT 'typing' AS kind, session_id, person_id, recorded_at,
+         list_concat(list_transform(k, lambda x: x.release - x.press), list_transform(range(2, len(k) + 1), lambda i: k[i].press - k[i - 1].release)) AS f
+  FROM typing WHERE len(k) > 0
+  UNION ALL
+  SELECT 'gait', session_id, person_id, recorded_at, [a, b, c] FROM gait WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL),
+placed AS (
+  SELECT *, first_value(f) OVER w AS g, row_number() OVER w AS n FROM features
+  WINDOW w AS (PARTITION BY kind, person_id ORDER BY recorded_at, session_id)),
+scored AS (
+  SELECT *, list_sum(list_transform(range(1, least(len(f), len(g)) + 1), lambda i: abs(f[i] - g[i]))) / len(f) AS deviation FROM placed WHERE n > 1)
+SELECT kind, session_id, person_id, recorded_at, deviation, deviation > CASE kind WHEN 'typing' THEN 0.1 ELSE 0.2 END AS is_anomaly FROM scored
+"""
+
+
+def text_threat_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unicode tricks in the names of people and doors, and in documents."""
+    texts = [("people", "person_id", "full_name"), ("doors", "door_id", "door_name"), ("documents", "doc_id", "text")]
+    parts = [table(spark, base_dir, name).select(F.lit(name).alias("source"), F.col(key).cast("string").alias("record_id"), threat_score(text).alias("threat_score"))
+             for name, key, text in texts]
+    scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return scored.withColumn("level", threat_level(F.col("threat_score")))
