@@ -89,7 +89,8 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> floa
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", settings: Settings = Settings()) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", settings: Settings = Settings(),
+             reference: DataFrame | None = None) -> DataFrame:
     """Weigh every document and choose as many as the labels say are good.
 
     ``labels`` has one row per judged document: ``key`` and ``quality`` (1 is
@@ -98,6 +99,11 @@ def resample(docs: DataFrame, labels: DataFrame, text: str = "text", key: str =
     judged documents, plus ``slack`` standard errors, times the number of rows
     is the number of documents kept.
 
+    With ``reference``, documents from before an earlier selection, the models, that share
+    and the least weight that is kept come from there, and ``docs`` are only
+    held against them.  An earlier filter that removed the bad texts which the labels know
+    then does not make the rest pass unseen.
+
     Returns ``docs`` with ``log_weight``, ``noisy_weight`` and ``kept``; columns
     of these names are replaced.  Repeated rows get equal noise, so they are
     kept or go together, as do all rows that tie with the last one kept.  A
@@ -105,16 +111,18 @@ def resample(docs: DataFrame, labels: DataFrame, text: str = "text", key: str =
     judgement every document is kept.
     """
     docs = docs.drop("log_weight", "noisy_weight", "kept")
-    judged = label_documents(docs.select(key, F.col(text).alias("_text")), labels, F.col("quality").cast("long"), key, settings.labelled_rows)
+    base = docs if reference is None else reference
+    judged = label_documents(base.select(key, F.col(text).alias("_text")), labels, F.col("quality").cast("long"), key, settings.labelled_rows)
     good, seen = judged.agg(F.sum("_label"), F.count("*")).first()
-    ratio = fit_ratio(judged.where("_label = 1").select("_text"), docs.select(F.col(text).alias("_text")), "_text", settings)
+    ratio = fit_ratio(judged.where("_label = 1").select("_text"), base.select(F.col(text).alias("_text")), "_text", settings)
 
     chance = (F.xxhash64(F.lit(settings.seed), F.col(key), F.length(text)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    weighed = (docs.withColumn("log_weight", log_weight(F.col(text), ratio, docs))
-               .withColumn("noisy_weight", settings.sharpness * F.col("log_weight") - F.log(-F.log(chance))))
+    plain = log_weight(F.col(text), ratio, docs)
+    weighed, measured = (rows.withColumn("log_weight", plain).withColumn("noisy_weight", settings.sharpness * F.col("log_weight") - F.log(-F.log(chance)))
+                         for rows in (docs, base.select(key, text)))
     if not seen or good == seen:
         return weighed.withColumn("kept", F.lit(True))
-    weights = materialize(weighed.select("noisy_weight"), "weights")
+    weights = materialize(measured.select("noisy_weight"), "weights")
     rows, share = weights.count(), good / seen
     keep = min(rows, math.ceil(rows * (share + settings.slack * math.sqrt(share * (1 - share) / seen))))
     least = kth_largest(weights, "noisy_weight", keep) if keep else math.inf
