@@ -177,6 +177,13 @@ def write_subject_documents(documents: DataFrame, out_dir: str) -> None:
     documents.write.mode("overwrite").json(out_dir)
 
 
+def write_erasure(rewritten: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write all tables of an erasure run below ``out_dir`` and read them back."""
+    for name, rows in rewritten.items():
+        rows.write.parquet(f"{out_dir}/{name}")
+    return {name: rows.sparkSession.read.parquet(f"{out_dir}/{name}") for name, rows in rewritten.items()}
+
+
 def _masked(col: str) -> Column:
     return F.when(F.col(col).isNotNull(), F.concat(F.lit("ANON_"), F.substring(F.col(col), -4, 4)))
 

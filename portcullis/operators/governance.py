@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portcullis.functions.events import clean_id
-from portcullis.operators.compliance import _status, _whole_days
+from portcullis.operators.compliance import _status, _whole_days, audit_coverage, consent_metrics, dsar_metrics
 
 AS_OF = "2025-04-07"
 
@@ -104,3 +104,39 @@ def transfer_review(records: DataFrame, as_of: str = AS_OF, recent_days: int = 9
         F.min(F.when(due, F.col("next_review_at"))).alias("next_review_at"), F.count_if(F.col("status") == "suspended").alias("suspended"))
     total = rows.agg(F.count_if(recent)).scalar()
     return groups.withColumn("share_90d", F.when(total > 0, F.col("transfers_90d") / total).otherwise(0.0))
+
+
+def compliance_scorecard(consents: DataFrame, requests: DataFrame, records: DataFrame, audit: DataFrame) -> DataFrame:
+    """Nine privacy metrics, each with a status, and an overall score."""
+    deletions, assessments = retention_actions(records), impact_assessment_risk(records)
+    whole, asked = consent_metrics(consents).where("jurisdiction = 'ALL'"), dsar_metrics(requests)
+    parts = [
+        whole.select(F.struct(F.col("active").cast("double").alias("active_consents"), F.col("mean_hours_to_withdrawal").alias("withdrawal_hours"))),
+        asked.select(F.struct((100 * F.col("on_time_rate")).alias("on_time_percent"), F.col("mean_response_days").alias("response_days"),
+                              F.col("due_7d").cast("double").alias("requests_due"), "band")),
+        deletions.select(F.struct(F.count_distinct("deletion_id").cast("double").alias("deletions_due"),
+                                  F.count_distinct(F.when(F.col("is_due"), F.col("deletion_id"))).cast("double").alias("deletions_overdue"))),
+        assessments.select(F.struct(F.count_if("is_pending").cast("double").alias("reports_pending"))),
+        audit_coverage(audit).select(F.struct((100 * F.col("coverage")).alias("audit_percent"))),
+    ]
+    row = records.sparkSession.range(1).select(*[part.scalar().alias(f"p{k}") for k, part in enumerate(parts)]).select(*[f"p{k}.*" for k in range(len(parts))])
+
+    def value(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0.0))
+
+    def good(test: Column, otherwise: Column | str = "warning") -> Column:
+        return F.when(test, "good").otherwise(otherwise)
+
+    states = {
+        "active_consents": good(value("active_consents") > 0), "withdrawal_hours": good(value("withdrawal_hours") <= 24), "on_time_percent": F.col("band"),
+        "response_days": good(value("response_days") <= 25),
+        "requests_due": good(value("requests_due") == 0, F.when(value("requests_due") <= 5, "warning").otherwise("critical")),
+        "deletions_due": good(value("deletions_due") == 0), "deletions_overdue": good(value("deletions_overdue") == 0, "critical"),
+        "reports_pending": good(value("reports_pending") == 0), "audit_percent": good(value("audit_percent") >= 99),
+    }
+    metrics = F.array(*[F.struct(F.lit(name).alias("metric"), value(name).alias("value"), status.alias("status")) for name, status in states.items()])
+    points = F.transform("metrics", lambda m: F.when(m.status == "good", 100.0).when(m.status == "warning", 70.0).otherwise(30.0))
+    overall = F.round(F.aggregate(points, F.lit(0.0), lambda total, p: total + p) / len(states), 1)
+    grade = F.when(F.col("overall") >= 90, "excellent").when(F.col("overall") >= 80, "good").when(F.col("overall") >= 60, "warning").otherwise("critical")
+    last = F.struct(F.lit("overall").alias("metric"), F.col("overall").alias("value"), grade.alias("status"))
+    return row.select(metrics.alias("metrics")).withColumn("overall", overall).select(F.explode(F.array_append("metrics", last)).alias("m")).select("m.*")

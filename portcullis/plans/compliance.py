@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import compliance as CO
 from portcullis.operators import governance as GV
+from portcullis.operators import investigations as IN
 from portcullis.operators.decisions import access_decisions as evaluate_access
+from portcullis.operators.iterate import materialize
 from portcullis.plans.load import events, shared_events, table, with_events_sql
+from portcullis.session import work_dir
 
 
 def dsar_due_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,15 +152,19 @@ ORDER BY ts DESC, id
 
 
 def subject_access_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CO.subject_access_export(table(spark, base_dir, "dsar_requests"), table(spark, base_dir, "people"),
-                                    events(spark, base_dir), table(spark, base_dir, "consent_log"),
-                                    table(spark, base_dir, "incident_tickets"))
+    """Documents of all subjects, also written as JSON."""
+    documents = materialize(CO.subject_access_export(
+        table(spark, base_dir, "dsar_requests"), table(spark, base_dir, "people"), events(spark, base_dir), table(spark, base_dir, "consent_log"),
+        table(spark, base_dir, "incident_tickets")), "subject_documents")
+    CO.write_subject_documents(documents, work_dir(spark, "subject_access_export"))
+    return documents
 
 
 def person_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
     erased = CO.erase_subjects(table(spark, base_dir, "dsar_requests"), table(spark, base_dir, "people"),
                                table(spark, base_dir, "access_log"), table(spark, base_dir, "consent_log"))
-    return erased["access_log"].select("event_id", "ts", "person_id", "door_id", "badge_id", "access_result",
+    written = CO.write_erasure(erased, work_dir(spark, "person_erasure"))
+    return written["access_log"].select("event_id", "ts", "person_id", "door_id", "badge_id", "access_result",
                                        "ingested_at")
 
 
@@ -299,3 +306,43 @@ SELECT destination_country, transfer_mechanism, count(*) FILTER (recent) AS tran
        coalesce(count(*) FILTER (recent) / nullif((SELECT count(*) FROM d WHERE recent), 0), 0.0) AS share_90d
 FROM d GROUP BY 1, 2
 """
+
+
+def compliance_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GV.compliance_scorecard(*[table(spark, base_dir, name) for name in ("consent_log", "dsar_requests", "governance_records", "audit_log")])
+
+
+COMPLIANCE_SCORECARD_SQL = f"""
+WITH c AS ({CONSENT_METRICS_SQL}), d AS ({DSAR_METRICS_SQL}), r AS ({RETENTION_ACTIONS_SQL}), i AS ({IMPACT_ASSESSMENT_RISK_SQL}), a AS ({AUDIT_COVERAGE_SQL}),
+v AS (
+  SELECT 'active_consents' AS metric, active::DOUBLE AS value, active > 0 AS good, 'warning' AS other FROM c WHERE jurisdiction = 'ALL'
+  UNION ALL SELECT 'withdrawal_hours', coalesce(mean_hours_to_withdrawal, 0), coalesce(mean_hours_to_withdrawal, 0) <= 24, 'warning' FROM c WHERE jurisdiction = 'ALL'
+  UNION ALL SELECT 'on_time_percent', 100 * on_time_rate, band = 'good', band FROM d
+  UNION ALL SELECT 'response_days', coalesce(mean_response_days, 0), coalesce(mean_response_days, 0) <= 25, 'warning' FROM d
+  UNION ALL SELECT 'requests_due', due_7d, due_7d = 0, CASE WHEN due_7d <= 5 THEN 'warning' ELSE 'critical' END FROM d
+  UNION ALL SELECT 'deletions_due', count(DISTINCT deletion_id), count(*) = 0, 'warning' FROM r
+  UNION ALL SELECT 'deletions_overdue', count(DISTINCT deletion_id) FILTER (is_due), count(*) FILTER (is_due) = 0, 'critical' FROM r
+  UNION ALL SELECT 'reports_pending', count(*) FILTER (is_pending), count(*) FILTER (is_pending) = 0, 'warning' FROM i
+  UNION ALL SELECT 'audit_percent', 100 * coverage, 100 * coverage >= 99, 'warning' FROM a),
+s AS (SELECT metric, value, CASE WHEN good THEN 'good' ELSE other END AS status FROM v),
+o AS (SELECT round(avg(CASE status WHEN 'good' THEN 100 WHEN 'warning' THEN 70 ELSE 30 END), 1) AS value FROM s)
+SELECT * FROM s UNION ALL
+SELECT 'overall', value, CASE WHEN value >= 90 THEN 'excellent' WHEN value >= 80 THEN 'good' WHEN value >= 60 THEN 'warning' ELSE 'critical' END FROM o
+"""
+
+
+def permission_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    return IN.permission_review(table(spark, base_dir, "access_permissions"), events(spark, base_dir))
+
+
+PERMISSION_REVIEW_SQL = with_events_sql("""
+WITH n AS (SELECT max(ts) AS now FROM events),
+p AS (SELECT upper(trim(person_id)) AS person_id, trim(door_id) AS door_id, count(*) AS permissions,
+             bool_or((valid_from IS NULL OR valid_from <= now) AND (valid_to IS NULL OR valid_to >= now)) AS permitted
+      FROM access_permissions, n WHERE person_id IS NOT NULL AND door_id IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT person_id, door_id, count(*) FILTER (ts > now - INTERVAL 90 DAYS) AS granted_90d, max(ts) AS last_granted
+      FROM events, n WHERE access_result = 'Granted' AND person_id IS NOT NULL AND door_id IS NOT NULL GROUP BY 1, 2)
+SELECT person_id, door_id, coalesce(permissions, 0) AS permissions, coalesce(granted_90d, 0) AS granted_90d, last_granted,
+       CASE WHEN permitted AND granted_90d > 0 THEN 'in_use' WHEN permitted THEN 'unused' WHEN granted_90d > 0 THEN 'no_permission' ELSE 'lapsed' END AS finding
+FROM p FULL JOIN g USING (person_id, door_id)
+""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portcullis.functions.text_threats import threat_level, threat_score
 from portcullis.operators import biometrics as B
 from portcullis.operators import detectors as D
+from portcullis.operators import investigations as IN
 from portcullis.plans.load import events, shared_events, table, with_events_sql
 
 # Latest version of each person, as DuckDB SQL.
@@ -243,3 +244,46 @@ def text_threat_scores(spark: SparkSession, base_dir: str) -> DataFrame:
              for name, key, text in texts]
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return scored.withColumn("level", threat_level(F.col("threat_score")))
+
+
+def badge_clone_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return IN.badge_clone_suspects(events(spark, base_dir), table(spark, base_dir, "doors"), table(spark, base_dir, "facilities"))
+
+
+BADGE_CLONE_SUSPECTS_SQL = with_events_sql("""
+WITH u AS (SELECT e.event_id, trim(e.badge_id) AS badge_id, e.ts, f.campus_id FROM events e JOIN doors d USING (door_id) JOIN facilities f USING (facility_id)
+           WHERE e.badge_id IS NOT NULL)
+SELECT a.event_id, a.badge_id, a.ts, a.campus_id, b.event_id AS other_event_id, b.campus_id AS other_campus_id
+FROM u a JOIN u b ON a.badge_id = b.badge_id AND a.campus_id <> b.campus_id AND b.ts BETWEEN a.ts - INTERVAL 15 MINUTES AND a.ts
+QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY b.ts DESC, b.event_id) = 1
+""")
+
+
+def unaccompanied_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return IN.unaccompanied_visitors(events(spark, base_dir), table(spark, base_dir, "doors"), table(spark, base_dir, "people"))
+
+
+UNACCOMPANIED_VISITORS_SQL = with_events_sql(f"""
+WITH {LATEST_PEOPLE_SQL},
+g AS (SELECT e.event_id, e.ts, e.person_id, d.facility_id FROM events e JOIN doors d USING (door_id) WHERE e.access_result = 'Granted')
+SELECT g.event_id, g.ts, g.person_id, upper(trim(p.host_person_id)) AS host_person_id, g.facility_id
+FROM g JOIN latest_people p ON p.person_id = g.person_id AND p.is_visitor
+WHERE NOT EXISTS (SELECT 1 FROM g h WHERE h.person_id = upper(trim(p.host_person_id)) AND h.facility_id = g.facility_id
+                  AND CAST(h.ts AS DATE) = CAST(g.ts AS DATE))
+""")
+
+
+def incident_case_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return IN.incident_case_files(table(spark, base_dir, "incident_tickets"), events(spark, base_dir))
+
+
+INCIDENT_CASE_FILES_SQL = with_events_sql("""
+WITH c AS (SELECT t.ticket_id, e.event_id, e.ts, e.person_id, e.door_id FROM incident_tickets t JOIN events e USING (event_id)),
+r AS (SELECT c.ticket_id, list(row(e.event_id, e.ts, e.person_id, e.door_id, e.access_result) ORDER BY e.ts, e.event_id) AS related,
+             count(*) FILTER (e.access_result = 'Denied') AS denials
+      FROM c JOIN events e ON e.ts BETWEEN c.ts - INTERVAL 10 MINUTES AND c.ts + INTERVAL 10 MINUTES AND e.event_id <> c.event_id
+        AND (e.door_id = c.door_id OR e.person_id = c.person_id) GROUP BY 1)
+SELECT t.ticket_id, c.ts AS event_ts, coalesce(r.related, []) AS related, coalesce(r.denials, 0) AS denials,
+       (SELECT count(*) FROM incident_tickets o WHERE upper(trim(o.person_id)) = upper(trim(t.person_id)) AND o.created_at < t.created_at) AS earlier_tickets
+FROM incident_tickets t LEFT JOIN c USING (ticket_id) LEFT JOIN r USING (ticket_id)
+""")

@@ -7,13 +7,16 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from portcullis.functions.events import clean_id
+from portcullis.functions.text import _sanitize
+from portcullis.functions.text_threats import score_text
 from portcullis.operators import audit_graph as AG
+from portcullis.operators import compliance as CO
 from portcullis.operators import feature_pipeline as FP
 from portcullis.operators import ml as ML
 from portcullis.operators import quality as Q
+from portcullis.operators.forecast import lagged_readings, temperature_forecast
 from portcullis.operators.uploads import ingest_uploads
-from portcullis.functions.text import _sanitize
-from portcullis.functions.text_threats import score_text
 from portcullis.plans import compliance, context, drift, features, graph, reports, security, streams
 from portcullis.plans.load import events, table
 from tests.conftest import data_dir
@@ -121,3 +124,33 @@ def test_privacy_classes_by_name_and_value(spark):
     got = {r.column_name: (r.data_types, r.score, r.sensitivity) for r in Q.column_privacy_classes(rows, "t").collect()}
     assert got == {"full_name": (["names"], 60, "confidential"), "notes": (["email"], 50, "internal"),
                    "fingerprint_len": (["biometric_data"], 95, "special_category"), "remark": ([], 10, "public")}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (compliance.compliance_scorecard, compliance.COMPLIANCE_SCORECARD_SQL), (compliance.permission_review, compliance.PERMISSION_REVIEW_SQL),
+    (security.badge_clone_suspects, security.BADGE_CLONE_SUSPECTS_SQL), (security.unaccompanied_visitors, security.UNACCOMPANIED_VISITORS_SQL),
+    (security.incident_case_files, security.INCIDENT_CASE_FILES_SQL)], ids=lambda value: getattr(value, "__name__", ""))
+def test_investigation_matches_sql(spark, job, sql):
+    assert_same(job(spark, SMALL), duck(SMALL), sql)
+
+
+def test_forecast_beats_repeating_the_last_reading(spark, scratch):
+    readings = table(spark, data_dir("sf0.1"), "device_readings")
+    forecast = temperature_forecast(readings, f"{scratch}/model")
+    errors = forecast.join(lagged_readings(readings).select("reading_id", "lag_1"), "reading_id").agg(
+        F.count("*"), F.avg(F.abs(F.col("forecast") - F.col("temperature"))), F.avg(F.abs(F.col("lag_1") - F.col("temperature")))).first()
+    assert errors[0] > 1000 and errors[1] <= 0.9 * errors[2]
+
+
+def test_erasure_and_export_are_written(spark, sf_dir, scratch):
+    erased = CO.write_erasure(CO.erase_subjects(*[table(spark, sf_dir, name) for name in ("dsar_requests", "people", "access_log", "consent_log")]), f"{scratch}/erased")
+    subjects = CO.request_subjects(table(spark, sf_dir, "dsar_requests"), "erasure", exclude_rejected=True)
+    assert subjects.count() == erased["audit_log"].count() > 0
+    for name, key in (("people", "person_id"), ("access_log", "person_id")):
+        assert erased[name].count() == table(spark, sf_dir, name).count()
+        assert erased[name].join(subjects, clean_id(key) == subjects.person_id, "left_semi").isEmpty()
+    consents = erased["consent_log"].withColumn("person_id", clean_id("user_id")).join(subjects, "person_id", "left_semi")
+    assert consents.where("is_active or withdrawn_timestamp is null").isEmpty()
+    documents = compliance.subject_access_export(spark, sf_dir)
+    CO.write_subject_documents(documents, f"{scratch}/documents")
+    assert spark.read.json(f"{scratch}/documents").count() == documents.count() > 0
