@@ -146,9 +146,9 @@ def test_erasure_and_export_are_written(spark, sf_dir, scratch):
     erased = CO.write_erasure(CO.erase_subjects(*[table(spark, sf_dir, name) for name in ("dsar_requests", "people", "access_log", "consent_log")]), f"{scratch}/erased")
     subjects = CO.request_subjects(table(spark, sf_dir, "dsar_requests"), "erasure", exclude_rejected=True)
     assert subjects.count() == erased["audit_log"].count() > 0
-    for name, key in (("people", "person_id"), ("access_log", "person_id")):
+    for name in ("people", "access_log"):
         assert erased[name].count() == table(spark, sf_dir, name).count()
-        assert erased[name].join(subjects, clean_id(key) == subjects.person_id, "left_semi").isEmpty()
+        assert erased[name].withColumn("person_id", clean_id("person_id")).join(subjects, "person_id", "left_semi").isEmpty()
     consents = erased["consent_log"].withColumn("person_id", clean_id("user_id")).join(subjects, "person_id", "left_semi")
     assert consents.where("is_active or withdrawn_timestamp is null").isEmpty()
     documents = compliance.subject_access_export(spark, sf_dir)
