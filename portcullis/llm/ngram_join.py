@@ -15,7 +15,11 @@ Spark's shuffle deals out, and only where a pair can still reach the bound:
   are not formed.  This spares texts that merely share a common passage.
 * Overlaps within those columns are counted per pair.  With the most that the
   columns after the last one counted can add, pairs that stay below the bound
-  are discarded; the full sets of the others are compared.
+  are discarded.
+* Each set has a sketch of at least two bits per member, the parities of its
+  members in as many places.  Two sketches differ in no more bits than their sets do in members,
+  so pairs whose sketches differ too much are discarded as well.  The full
+  sets of the others are compared.
 
 Groups of near copies would fill whole columns with pairs.  So each row is
 first compared with one partner only, the smallest row that shares a column
@@ -28,16 +32,17 @@ The links found this way connect the same rows as all links would.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from portcullis.llm.linked import components
-from portcullis.llm.tally import Tally, collect_slices, count_places
+from portcullis.llm.tally import Tally, collect_slices
 from portcullis.llm.words import mix, ngrams, pieces
 from portcullis.operators.iterate import materialize, release
 
@@ -47,6 +52,11 @@ MOST_SEEN = 1_000_000
 CROWD = 16
 #: Random orders in which crowded columns are put; a set gets about as many partners.
 ORDERS = 6
+#: 64-bit words in the sketch of a small set; larger sets have a power of two times as many.
+SKETCH_WORDS = 8
+#: Pairs whose texts are unpacked together.
+PAIRS_AT_ONCE = 64
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -79,6 +89,29 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles ^ SALT), keepdims=True))[0] >> np.uint64(1)) or 1
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each place of a table with two to four times as many places, or 512, whether an odd number of members falls there."""
+    places = 64 * SKETCH_WORDS
+    while places < 2 * len(shingles):
+        places *= 2
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark removes the shuffle files of each job that ends, as its result is a written table."""
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(REMOVE_SHUFFLES, before)
+
+
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -106,28 +139,48 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     shingles are ordered from rare to frequent.  Any order gives the same
     result; a larger table tells frequent passages apart in larger corpora.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     docs = docs.withColumn("digest", F.xxhash64("text"))
+    with _short_lived_shuffles(docs.sparkSession):
+        sizes, frequency = _summary(docs, n, frequency_bits)
+        groups = _groups(docs, sizes, frequency, n, percent, frequency_bits)
+
+    named = (sizes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    smallest = named.where("node <> 0").groupBy("root").agg(F.min("key").alias("smallest"))
+    return (named.join(smallest, "root", "left")
+            .select(F.col("key").alias(key), "n_shingles",
+                    F.when(F.col("node") == 0, F.col("key")).otherwise(F.col("smallest")).alias("component_id")))
+
+
+def _summary(docs: DataFrame, n: int, bits: int) -> tuple[DataFrame, np.ndarray]:
+    """Each row's set (``key``, ``n_shingles``, ``node``, ``digest``, ``sketch``), and how many members fall in each place of a table."""
+    schema = pa.schema([("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("digest", pa.int64()),
+                        ("sketch", pa.list_(pa.int64())), ("slot", pa.int32()), ("counts", pa.binary())])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(1 << frequency_bits)
-        schema = pa.schema([("key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("digest", pa.int64()), ("slot", pa.int32()), ("counts", pa.binary())])
+        tally = Tally(1 << bits)
         for batch in batches:
             sizes, nodes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            sketches = [np.zeros(0, np.int64)] * len(batch)
             for row, found in shingle_sets(batch["text"], n):
-                sizes[row], nodes[row] = len(found), set_id(found)
-                tally.add(_bucket(found, frequency_bits))
-            yield pa.RecordBatch.from_arrays([batch["key"].cast(pa.int64()), pa.array(sizes), pa.array(nodes), batch["digest"], pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], schema=schema)
+                sizes[row], nodes[row], sketches[row] = len(found), set_id(found), sketch(found)
+                tally.add(_bucket(found, bits))
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"].cast(pa.int64()), pa.array(sizes), pa.array(nodes), batch["digest"], pa.array(sketches, pa.list_(pa.int64())),
+                 pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())], schema=schema)
         for slot, counts in tally.slices():
             yield pa.RecordBatch.from_pylist([{"slot": slot, "counts": counts}], schema=schema)
 
-    summary = materialize(docs.mapInArrow(summarise, "key long, n_shingles long, node long, digest long, slot int, counts binary"), "shingles")
-    frequency = np.minimum(collect_slices(summary.where("slot is not null"), 1 << frequency_bits), (1 << 32) - 1).astype(np.uint32)
-    sizes = summary.where("slot is null").select("key", "n_shingles", "node", "digest")
-    table = spark.sparkContext.broadcast(frequency)
+    summary = materialize(docs.mapInArrow(summarise, "key long, n_shingles long, node long, digest long, sketch array<long>, slot int, counts binary"), "shingles")
+    counts = collect_slices(summary.where("slot is not null"), 1 << bits)
+    frequency = np.minimum(counts, (1 << 32) - 1, out=counts).astype(np.uint32)
+    return summary.where("slot is null").select("key", "n_shingles", "node", "digest", "sketch"), frequency
 
-    shared = materialize(_shared_columns(docs, n, percent, frequency_bits, table), "columns")
+
+def _groups(docs: DataFrame, sizes: DataFrame, frequency: np.ndarray, n: int, percent: int, bits: int) -> DataFrame:
+    """The connected sets: ``node`` and the smallest it is connected with, ``root``."""
+    table = docs.sparkSession.sparkContext.broadcast(frequency)
+    shared = materialize(_shared_columns(docs, n, percent, bits, table), "columns")
     table.unpersist()
     groups = components(_similar(_first_partners(shared, percent), docs, sizes, n, percent))
 
@@ -141,12 +194,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", n:
     groups = connect(_between_groups(rest, groups))
     release(rest)
     release(shared)
-
-    named = (sizes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    smallest = named.where("node <> 0").groupBy("root").agg(F.min("key").alias("smallest"))
-    return (named.join(smallest, "root", "left")
-            .select(F.col("key").alias(key), "n_shingles",
-                    F.when(F.col("node") == 0, F.col("key")).otherwise(F.col("smallest")).alias("component_id")))
+    return groups
 
 
 def _shared_columns(docs: DataFrame, n: int, percent: int, bits: int, table) -> DataFrame:
@@ -251,20 +299,19 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, bits: int = 22) -> DataFrame:
     A table of ``2 ** bits`` places keeps most other texts out of the shuffle.
     """
 
-    def place(batch: pa.RecordBatch) -> np.ndarray:
-        return (batch["digest"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
-
-    def places(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield place(batch)
-
-    marked = docs.sparkSession.sparkContext.broadcast(np.packbits(count_places(wanted.select("digest"), places, 1 << bits) > 0))
+    place = F.shiftrightunsigned("digest", 64 - bits) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    table = np.zeros(1 << bits >> 3, np.uint8)
+    for row in parts.collect():
+        table[(row.part - 1) * len(row.bits):][:len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    marked = docs.sparkSession.sparkContext.broadcast(table)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, seen, compressor = marked.value, set(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            at = place(batch)
+            at = (batch["digest"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
             digests, packed = [], []
-            for row in np.flatnonzero(marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1):
+            for row in np.flatnonzero(marks[at >> 3] >> (at & 7).astype(np.uint8) & 1):
                 digest = batch["digest"][row].as_py()
                 if digest not in seen and batch["text"][row].is_valid:
                     if len(seen) < MOST_SEEN:
@@ -276,30 +323,49 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, bits: int = 22) -> DataFrame:
     return docs.select("text", "digest").mapInArrow(pack, "digest long, packed binary").dropDuplicates(["digest"])
 
 
+def _sketches_allow(percent: int) -> Column:
+    """Whether the sketches of sets ``a`` and ``b`` differ in no more bits than similar sets may differ in members.
+
+    A sketch twice as long as the other is folded first.  Where the lengths differ more, the pair is allowed.
+    """
+    def exclusive(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+
+    one, other = F.col("sketch_a"), F.col("sketch_b")
+    length = F.least(F.size(one), F.size(other))
+    folded = [F.when(F.size(x) > length, exclusive(F.slice(x, 1, length), F.slice(x, length + 1, length))).otherwise(x) for x in (one, other)]
+    differ = F.aggregate(exclusive(*folded), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+    within = differ.cast("long") * (100 + percent) <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    return (F.greatest(F.size(one), F.size(other)) > 2 * length) | within
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs ``a``, ``b`` whose whole sets reach the bound."""
     pairs = materialize(pairs, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(sizes.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("digest").alias("digest")), "wanted")
-    texts = _texts_of(docs, wanted)
+    sets = materialize(sizes.join(nodes, "node", "left_semi").select("node", "n_shingles", "digest", "sketch").dropDuplicates(["node"]), "sets")
+    named = pairs
+    for side in ("a", "b"):
+        named = named.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n_shingles", "digest", "sketch"))), side)
+    close = materialize(named.where(_sketches_allow(percent)).select("a", "b", "digest_a", "digest_b"), "close")
+    texts = _texts_of(docs, close.select(F.explode(F.array("digest_a", "digest_b")).alias("digest")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            sides = (shingle_sets(pa.array([unpack(x.as_buffer()) for x in batch[side]], pa.binary()), n) for side in ("one", "other"))
-            keep = []
-            for (_, x), (_, y) in zip(*sides):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for start in range(0, len(batch), PAIRS_AT_ONCE):
+                part = batch.slice(start, PAIRS_AT_ONCE)
+                sides = (shingle_sets(pa.array([unpack(x.as_buffer()) for x in part[side]], pa.binary()), n) for side in ("one", "other"))
+                keep = []
+                for (_, x), (_, y) in zip(*sides):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # Both joins read the same shuffle of texts.
     one, other = (texts.select(F.col("digest").alias(f"digest_{side}"), F.col("packed").alias(name)) for side, name in (("a", "one"), ("b", "other")))
-    named = pairs
-    for side in ("a", "b"):
-        named = named.join(wanted.select(F.col("node").alias(side), F.col("digest").alias(f"digest_{side}")), side)
-    joined = named.join(one, "digest_a").join(other, "digest_b")
+    joined = close.join(one, "digest_a").join(other, "digest_b")
     found = materialize(joined.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"), "links")
-    for done in (wanted, pairs):
+    for done in (close, sets, pairs):
         release(done)
     return found

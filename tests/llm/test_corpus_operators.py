@@ -79,6 +79,22 @@ def test_near_duplicates_around_the_bound(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_sketches_keep_all_similar_sets(spark):
+    """Sets of many sizes, so that some sketches are folded, against others that keep a part of their members."""
+    random_state, rows, similar = np.random.default_rng(5), [], []
+    for size in [1, 2, 7, 200, 255, 256, 257, 300, 1000, 1030, 5000] * 4:
+        one = random_state.integers(0, 2**64, size, np.uint64)
+        for kept in (0, 0.6, 0.75, 0.8, 0.9, 1):
+            other = np.concatenate([one[:round(kept * size)], random_state.integers(0, 2**64, random_state.integers(0, 3), np.uint64)])
+            both = len(np.intersect1d(one, other))
+            similar.append(100 * both >= 75 * (len(one) + len(other) - both))
+            rows.append((len(rows), ngram_join.sketch(one).tolist(), ngram_join.sketch(other).tolist(), len(one), len(other)))
+    pairs = spark.createDataFrame(rows, "pair long, sketch_a array<long>, sketch_b array<long>, n_shingles_a long, n_shingles_b long")
+    allowed = {r.pair for r in pairs.where(ngram_join._sketches_allow(75)).collect()}
+    assert {k for k, alike in enumerate(similar) if alike} <= allowed
+    assert not allowed & {k for k in range(len(rows)) if k % 6 == 1 and rows[k][3] >= 200}
+
+
 def test_quality_ledger_counts(docs, nothing):
     found = {r.doc_id: r for r in quality_rules.ledger(docs).collect() if r.doc_id}
     for doc_id, text, *_ in corpus()[1:-2]:
