@@ -52,7 +52,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     labels = table(spark, base_dir, "labels").where(~held_out)
     known = label_documents(docs, labels, F.col("toxic").cast("int"))
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(known, label="_label"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(known, docs, label="_label"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
