@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portcullis.operators import dimensions as DM
 from portcullis.operators import quality as Q
+from portcullis.operators import similar_names
 from portcullis.operators.canonical import QUARANTINED_ROWS_SQL, quarantined_rows
 from portcullis.plans.load import events, table, with_events_sql
 
@@ -121,6 +122,10 @@ def entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return DM.entity_resolution(table(spark, base_dir, "people"))
 
 
+def similar_name_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_names.similar_name_pairs(table(spark, base_dir, "people"))
+
+
 def column_privacy_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in the columns of all tables about people."""
     names = ("people", "access_log", "consent_log", "dsar_requests", "audit_log", "incident_tickets")
