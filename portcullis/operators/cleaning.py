@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portcullis.functions.events import normalized_result
+from portcullis.operators.similar_names import similar_names
 
 # Header spellings (English and Japanese) and the canonical column they name.
 HEADER_ALIASES = {
@@ -135,20 +136,24 @@ def json_to_map(df: DataFrame, column: str) -> DataFrame:
 def match_device_names(names: DataFrame, doors: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Map free-text device names to doors: exact (case-insensitive) first, else best edit-distance match.
 
-    Distinct names only; the fuzzy step compares a name with the doors of the
-    same first letter, so candidate pairs stay per name-block rather than all
-    pairs.  similarity = 1 - levenshtein / max(length).
+    similarity = 1 - levenshtein / max(length); it must be 0.8 or more, which is
+    what ``similar_names`` finds without comparing all pairs, wherever in the
+    name the difference falls.
     """
+    if min_similarity < 0.8:
+        raise ValueError("min_similarity must be at least 0.8")
     distinct = names.select(F.col("device_name")).distinct().where(F.col("device_name").isNotNull())
     keyed_doors = doors.select("door_id", F.lower(F.trim("door_name")).alias("door_key"))
     key = F.lower(F.trim("device_name"))
     exact = distinct.join(keyed_doors, key == F.col("door_key")).select(
         "device_name", "door_id", F.lit(1.0).alias("similarity"))
     rest = distinct.join(exact.select("device_name"), "device_name", "left_anti")
-    candidates = (rest.withColumn("_b", F.substring(key, 1, 1))
-                  .join(keyed_doors.withColumn("_b", F.substring("door_key", 1, 1)), "_b")
-                  .withColumn("similarity", 1 - F.levenshtein(key, F.col("door_key"))
-                              / F.greatest(F.length(key), F.length("door_key"))))
+    keys = rest.select(key.alias("name")).unionByName(keyed_doors.select(F.col("door_key").alias("name"))).distinct()
+    pairs = similar_names(keys)
+    either_way = pairs.select(F.col("one").alias("_key"), F.col("other").alias("door_key"), "edits").unionByName(
+        pairs.select(F.col("other").alias("_key"), F.col("one").alias("door_key"), "edits"))
+    candidates = (rest.withColumn("_key", key).join(either_way, "_key").join(keyed_doors, "door_key")
+                  .withColumn("similarity", 1 - F.col("edits") / F.greatest(F.length("_key"), F.length("door_key"))))
     best = (candidates.where(F.col("similarity") >= min_similarity)
             .withColumn("_r", F.row_number().over(
                 Window.partitionBy("device_name").orderBy(F.col("similarity").desc(), "door_id")))

@@ -92,6 +92,13 @@ def test_device_name_matching(spark):
     assert got == {"main entrance": "DR-1", "Servr Room": "DR-2"}
 
 
+def test_device_names_may_differ_in_their_first_letter(spark):
+    doors = spark.createDataFrame([("DR-1", "Main Entrance"), ("DR-2", "Server Room"), ("DR-3", " server room ")], "door_id string, door_name string")
+    names = spark.createDataFrame([("Nain Entrance",), ("erver room",), (None,), ("",)], "device_name string")
+    got = {r.device_name: (r.door_id, round(r.similarity, 3)) for r in C.match_device_names(names, doors).collect()}
+    assert got == {"Nain Entrance": ("DR-1", 0.923), "erver room": ("DR-2", 0.909)}
+
+
 def test_reconcile_and_checksums(spark):
     source = spark.createDataFrame([(i,) for i in range(10)], "event_id long")
     target = spark.createDataFrame([(i,) for i in range(8)], "event_id long")
