@@ -55,15 +55,17 @@ def similar_names(names: DataFrame) -> DataFrame:
     An edit inserts, removes or replaces one character.  A name cut into one
     part more than it may have edits keeps a part unchanged in every similar
     name, so names meet in an equi-join on (length, part, letters), and only
-    those that meet are compared.
+    those that meet are compared, each where it meets: only similar pairs are
+    shuffled again.
     """
     names = names.where(F.length("name") > 0)
     held = names.select(F.col("name").alias("longer"), F.explode(_own("name")).alias("part"))
     sought = names.select(F.col("name").alias("shorter"), F.explode(_foreign("name")).alias("part"))
-    met = (held.join(sought, "part").where("longer <> shorter")
-           .select(F.least("longer", "shorter").alias("one"), F.greatest("longer", "shorter").alias("other")).distinct())
-    return (met.withColumn("edits", F.levenshtein("one", "other"))
-            .where(F.col("edits") * LETTERS_PER_EDIT <= F.greatest(F.length("one"), F.length("other"))))
+    allowed = F.floor(F.length("longer") / LETTERS_PER_EDIT).cast("int")
+    # A name has dozens of parts, which size estimates do not see: without the hint they would be broadcast.
+    return (held.hint("merge").join(sought, "part").where("length(longer) > length(shorter) or longer > shorter")
+            .withColumn("edits", F.call_function("levenshtein", "longer", "shorter", allowed)).where("edits >= 0")
+            .select(F.least("longer", "shorter").alias("one"), F.greatest("longer", "shorter").alias("other"), "edits").distinct())
 
 
 def similar_name_pairs(people: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def similar_name_pairs(people: DataFrame) -> DataFrame:
     named = people_current(people).select("person_id", name_key("full_name").alias("name"))
     pairs = similar_names(named.select("name").distinct())
     one, other = (named.select(F.col("person_id").alias(f"{side}_id"), F.col("name").alias(side)) for side in ("one", "other"))
-    both = pairs.join(one, "one").join(other, "other")
+    both = pairs.hint("merge").join(one, "one").hint("merge").join(other, "other")
     first = F.col("one_id") < F.col("other_id")
     return both.select(F.least("one_id", "other_id").alias("person_a"), F.greatest("one_id", "other_id").alias("person_b"),
                        F.when(first, F.col("one")).otherwise(F.col("other")).alias("name_a"),

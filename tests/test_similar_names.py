@@ -57,3 +57,9 @@ def test_people_with_similar_names(spark, sf_dir):
 
     names = {_name_key(r.full_name) for r in quality.people_current(spark, sf_dir).collect()} - {None}
     assert {tuple(sorted((r.name_a, r.name_b))) + (r.edits,) for r in quality.similar_name_pairs(spark, sf_dir).collect()} == all_pairs(names)
+
+
+def test_name_parts_are_never_broadcast(spark, sf_dir):
+    """A small table of people has many parts of names, too many for one process to hold."""
+    plan = quality.similar_name_pairs(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
