@@ -122,3 +122,21 @@ def test_context_join_pairs_rows_that_come_late(spark, sf_dir, scratch):
         for part in (F.col("ts") >= cut, F.col("ts") < cut):
             rows.where(part).coalesce(1).write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
     assert_same(S.context_stream_join(spark, base), duck(sf_dir), Q.CONTEXT_STREAM_JOIN_SQL)
+
+
+JOBS = [S.event_stream_ingest]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_small_files_make_one_batch_with_a_file_a_day(spark, sf_dir, scratch, monkeypatch, job):
+    base, work = os.path.join(scratch, "small"), os.path.join(scratch, "work")
+    os.makedirs(base)
+    for name in os.listdir(sf_dir):
+        if name != "access_log.parquet":
+            os.symlink(os.path.join(sf_dir, name), os.path.join(base, name))
+    table(spark, sf_dir, "access_log").repartition(5).write.parquet(os.path.join(base, "access_log.parquet"))
+    monkeypatch.setattr(S, "work_dir", lambda spark, name: work)
+    job(spark, base)
+    assert [n for n in os.listdir(os.path.join(work, "events")) if n.startswith("batch_id=")] == ["batch_id=0"]
+    days = [files for folder, _, files in os.walk(os.path.join(work, "events")) if "event_date=" in folder]
+    assert len(days) > 30 and all(len([f for f in files if f.endswith(".parquet")]) == 1 for files in days)
