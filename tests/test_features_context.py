@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from portcullis.operators.joins import asof_join
+from portcullis.operators.windows import with_trailing_sums
 from portcullis.plans import context as C
 from portcullis.plans import features as FE
 from tests.oracle import assert_same, duck
@@ -35,3 +38,24 @@ def test_asof_join_latest_within_ttl(spark):
                                    ("k", t + dt.timedelta(seconds=1), 3)], "rk string, rts timestamp, v int")
     got = {r.id: r.v for r in asof_join(left, right, "id", "key", "rk", "ts", "rts", 60).collect()}
     assert got == {"a": 1, "b": None, "c": None, "d": 3}
+
+
+def test_trailing_sums_match_each_frame(spark):
+    start = dt.datetime(2025, 1, 6)
+    draw = random.Random(3)
+    rows = [(i, draw.choice("ab") if i % 7 else None, start + dt.timedelta(seconds=draw.choice([0, 9, 10, 11, 59, 60, 61, 119, 120, 500]), microseconds=draw.randrange(2)),
+             draw.randrange(5)) for i in range(200)]
+    sums = {"near": (10, F.col("n")), "far": (60, F.col("n")), "rows": (60, F.lit(1))}
+    got = with_trailing_sums(spark.createDataFrame(rows, "id int, key string, ts timestamp, n int"), ["key"], sums).collect()
+
+    def frame(row, seconds):
+        return [n for _, key, ts, n in rows if key == row.key and row.ts - dt.timedelta(seconds=seconds) <= ts <= row.ts]
+
+    assert sorted((r.id, r.key, r.ts, r.n) for r in got if r.key) == sorted(r for r in rows if r[1])
+    assert len(got) == len(rows) and all((r.near, r.far, r.rows) == (sum(frame(r, 10)), sum(frame(r, 60)), len(frame(r, 60))) for r in got)
+
+
+def test_anomaly_features_never_go_through_a_frame_row_by_row(spark, sf_dir):
+    """A busy door has thousands of events a day; summing each event's day anew would take their square."""
+    plan = FE.anomaly_feature_view(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan.lower() and "-86400000000" not in plan and "-3600000000" not in plan
