@@ -124,7 +124,8 @@ def test_context_join_pairs_rows_that_come_late(spark, sf_dir, scratch):
     assert_same(S.context_stream_join(spark, base), duck(sf_dir), Q.CONTEXT_STREAM_JOIN_SQL)
 
 
-JOBS = [S.event_stream_ingest, S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream]
+JOBS = [S.event_stream_ingest, S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream,
+        S.graph_stream_update]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
