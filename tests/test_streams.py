@@ -125,7 +125,7 @@ def test_context_join_pairs_rows_that_come_late(spark, sf_dir, scratch):
 
 
 JOBS = [S.event_stream_ingest, S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream,
-        S.graph_stream_update, S.running_user_counts_stream]
+        S.graph_stream_update, S.running_user_counts_stream, S.sliding_window_stream_counts]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
