@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portcullis.operators.decisions import access_decisions
+from portcullis.operators.decisions import decided_events
 from portcullis.operators.graph import access_graph_edges, merge_typed_edges
 
 
@@ -63,8 +63,9 @@ def merge_graph_edges(deltas: DataFrame) -> DataFrame:
 def decision_delta(doors: DataFrame, facilities: DataFrame, permissions: DataFrame, blocklist: DataFrame, restrictions: DataFrame):
     """Each new event with the decision of the rule tables, its reason and the time it was made."""
     def delta(new_events: DataFrame) -> DataFrame:
-        decided = access_decisions(new_events, doors, facilities, permissions, blocklist, restrictions, known_only=False)
-        return new_events.select("event_id", "ts", "person_id", "door_id", F.col("access_result").alias("recorded_result")).join(
-            decided.select("event_id", "decision", "reason"), "event_id").withColumn("processed_at", F.current_timestamp())
+        events = new_events.where(F.col("event_id").isNotNull()).select(
+            "event_id", "ts", "person_id", "door_id", F.col("access_result").alias("recorded_result"))
+        return (decided_events(events, doors, facilities, permissions, blocklist, restrictions)
+                .withColumn("processed_at", F.current_timestamp()))
 
     return delta
