@@ -156,7 +156,7 @@ def _own_tables(spark, base):
         spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).repartition(2).write.parquet(os.path.join(base, f"{name}.parquet"))
 
 
-COPYLESS = [S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream, S.graph_stream_update, S.running_user_counts_stream]
+COPYLESS = [S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream, S.graph_stream_update, S.running_user_counts_stream, S.sliding_window_stream_counts]
 
 
 @pytest.mark.parametrize("job", COPYLESS, ids=[j.__name__ for j in COPYLESS])
