@@ -156,7 +156,8 @@ def _own_tables(spark, base):
         spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).repartition(2).write.parquet(os.path.join(base, f"{name}.parquet"))
 
 
-COPYLESS = [S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream, S.graph_stream_update, S.running_user_counts_stream, S.sliding_window_stream_counts]
+COPYLESS = [S.dead_letter_replay, S.event_decision_stream, S.facility_window_counts_stream,
+            S.graph_stream_update, S.running_user_counts_stream, S.sliding_window_stream_counts]
 
 
 @pytest.mark.parametrize("job", COPYLESS, ids=[j.__name__ for j in COPYLESS])
@@ -166,3 +167,11 @@ def test_ingest_holds_no_copy_of_a_batch(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df) or df)
     assert job(spark, scratch).count() > 0
     assert not held
+
+
+def test_context_join_takes_small_files_together(spark, scratch, monkeypatch):
+    _own_tables(spark, scratch)
+    work = os.path.join(scratch, "work")
+    monkeypatch.setattr(S, "work_dir", lambda spark, name: work)
+    assert S.context_stream_join(spark, scratch).count() == 8
+    assert [n for n in os.listdir(os.path.join(work, "alerts")) if n.startswith("batch_id=")] == ["batch_id=0"]
