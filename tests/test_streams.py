@@ -175,3 +175,8 @@ def test_context_join_takes_small_files_together(spark, scratch, monkeypatch):
     monkeypatch.setattr(S, "work_dir", lambda spark, name: work)
     assert S.context_stream_join(spark, scratch).count() == 8
     assert [n for n in os.listdir(os.path.join(work, "alerts")) if n.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_online_classifier_takes_small_files_together(spark, scratch):
+    _own_tables(spark, scratch)
+    assert [(r.batch_id, r.rows) for r in S.online_threat_classifier(spark, scratch).collect()] == [(0, 1)]
