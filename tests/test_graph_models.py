@@ -7,8 +7,10 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from portcullis.operators import graph_communities
 from portcullis.operators.graph import label_propagation
 from portcullis.operators.graph_communities import _bron_kerbosch, louvain_communities, modularity
+from portcullis.operators.iterate import iterate
 from portcullis.plans import graph_models as P
 from portcullis.plans.graph import strong
 
@@ -59,6 +61,23 @@ def test_communities_are_final_or_an_error(spark):
             search(edges, max_rounds=1)
 
 
+def test_louvain_rounds_send_two_small_tables_to_all_tasks(spark, monkeypatch):
+    plans = []
+
+    def watched(initial, step, *args, **options):
+        def seen(state):
+            plans.append(step(state)._jdf.queryExecution().executedPlan().toString())
+            return step(state)
+        return iterate(initial, seen, *args, **options)
+
+    monkeypatch.setattr(graph_communities, "iterate", watched)
+    pairs = [("a", "b"), ("b", "c"), ("a", "c"), ("x", "y")]
+    edges = spark.createDataFrame([(*pair, 1) for pair in pairs], "person_a string, person_b string, weight long")
+    found = {r.person_id: r.community_id for r in louvain_communities(edges).collect()}
+    assert found["a"] == found["b"] == found["c"] != found["x"] == found["y"]
+    assert plans and all(plan.count("BroadcastExchange") <= 2 for plan in plans)
+
+
 def test_embeddings_and_links(spark, sf_dir, adjacency):
     emb = P.node_embeddings_random_walk(spark, sf_dir).collect()
     assert {r.person_id for r in emb} == set(adjacency)
