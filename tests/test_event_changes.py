@@ -98,3 +98,19 @@ def test_replica_against_itself_and_a_damaged_copy(spark):
                     source.withColumn("ingested_at", F.when(hit, F.col("ingested_at") + F.expr("INTERVAL 400 DAYS")).otherwise(F.col("ingested_at")))):
         bad = verify_replica(source, damaged).where("not is_verified").collect()
         assert [(r.arrival_date, r.missing, r.differing) for r in bad] == [(one.ingested_at.date(), 0, 1)]
+
+
+def _joined_columns(plan):
+    """Schemas of everything that a plan joins, as JSON."""
+    inputs = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [node.schema().json() for node in inputs] if plan.nodeName() == "Join" else []
+    return found + [schema for node in inputs for schema in _joined_columns(node)]
+
+
+def test_replica_rows_are_joined_without_their_contents(spark):
+    source = spark.sql("SELECT concat('e', id) AS event_id, timestamp'2025-01-01 00:00:00' AS ingested_at, 'x' AS note FROM range(3)")
+    changed = source.where("event_id <> 'e0'").withColumn("note", F.when(F.col("event_id") != "e1", F.col("note")))
+    result = verify_replica(source, changed)
+    assert [(r.source_rows, r.replica_rows, r.missing, r.differing, r.is_verified) for r in result.collect()] == [(3, 2, 1, 1, False)]
+    joined = _joined_columns(result._jdf.queryExecution().optimizedPlan())
+    assert joined and not any('"note"' in schema for schema in joined)
