@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import collections
+import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +34,36 @@ def test_maximal_cliques_brute_force(spark, sf_dir, adjacency):
     assert got == expected
 
 
+def test_maximal_cliques_of_many_small_neighbourhoods_share_a_search(spark):
+    """A frame per person costs far more than searching a few neighbours."""
+    edges = spark.createDataFrame([("a", "b", 2)], "person_a string, person_b string, weight long")
+    plan = graph_communities.maximal_cliques(edges)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("min_size", [2, 3, 4])
+def test_maximal_cliques_of_any_graph(spark, min_size):
+    draw = random.Random(min_size)
+    names = [f"P{i}" for i in range(24)]
+    # P0 knows everyone, the last four know one another and P0 only; edges come twice.
+    pairs = {(a, b) for a, b in itertools.combinations(sorted(names[:20]), 2) if a == "P0" or draw.random() < 0.3}
+    pairs |= {tuple(sorted(p)) for p in itertools.combinations(["P0", *names[20:]], 2)} | {("x", "y")}
+    edges = spark.createDataFrame([(a, b, 2) for a, b in sorted(pairs)] * 2, "person_a string, person_b string, weight long")
+    adj = collections.defaultdict(set)
+    for a, b in pairs:
+        adj[a].add(b)
+        adj[b].add(a)
+    expected: list[list[str]] = []
+    _bron_kerbosch([], set(adj), set(), adj, expected)
+    got = [(r.members, r.clique_size) for r in graph_communities.maximal_cliques(edges, min_size).collect()]
+    assert sorted(got) == sorted((c, len(c)) for c in expected if len(c) >= min_size)
+
+
+def test_maximal_cliques_without_edges(spark):
+    edges = spark.createDataFrame([], "person_a string, person_b string, weight long")
+    assert graph_communities.maximal_cliques(edges).collect() == []
+
+
 def test_bron_kerbosch_small():
     adj = {"a": {"b", "c"}, "b": {"a", "c"}, "c": {"a", "b", "d"}, "d": {"c"}}
     found: list[list[str]] = []
