column_profile: count the values of each column on their own

Symptom: On large logs the tasks that count values spilled to disk.
Evidence: Every row became 13 cells, and a task held the distinct values of all columns at once, while a copy of all counts stayed in memory. On 17.5 million rows, local[6] with a heap of 5.4 GB, tasks had spilled 11,114 MB (807 MB on disk) when the run was cut off after 240 s.
Fix: One count per column, so that a task holds the values of one column only. Its shuffled counts serve both the distinct count and the top values, without a stored copy.
Effect: at 1 GB of input CPU 748 -> 420 s, shuffle 1.97 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 42.91 -> 0.94 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 973 -> 268 MB; at 6 GB of input CPU 3639 -> 1563 s, shuffle 9.51 -> 10.05 GB, spill 7.27 -> 0.00 GB, read 216.54 -> 5.64 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 1174 -> 436 MB; with hot keys, at 1 GB of input CPU 665 -> 464 s, shuffle 1.93 -> 1.67 GB, spill 0.11 -> 0.00 GB, read 42.26 -> 0.93 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 973 -> 268 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,37 +45,31 @@ def _as_text(col: str, dtype: T.DataType) -> F.Column:
 def column_profile(df: DataFrame, top_k: int = 10) -> DataFrame:
     """Type, nulls, exact distinct count, numeric range and top values of every column.
 
-    All columns are unpivoted to (column, value as text) once and counted per
-    distinct value; that aggregate is persisted and answers null and distinct
-    counts, while each non-numeric column's top values come from a
-    distributed top-k over its value counts.  Numeric ranges come from one
-    aggregate over the table.
+    The values of each column are counted on their own, so a task holds the
+    distinct values of one column only; columnar files are read one column at
+    a time.  The shuffled counts answer both the distinct count and the top
+    values.  Rows and numeric ranges come from one aggregate over the table;
+    an empty table has no profile.
     """
-    fields = df.schema.fields
-    numeric = [f.name for f in fields if isinstance(f.dataType, NUMERIC)]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _as_text(f.name, f.dataType).alias("value")) for f in fields]))
-        .alias("cell")).select("cell.*")
-    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    per_column = counts.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("distinct_count"))
-    ranges = df.agg(*[F.struct(F.avg(c).cast("double").alias("mean"), F.min(c).cast("double").alias("min"),
-                               F.max(c).cast("double").alias("max")).alias(c) for c in numeric]) if numeric else None
-    rows = []
-    for f in fields:
+    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)}
+    totals = df.agg(F.count("*").alias("rows"), *[
+        F.struct(F.avg(c).cast("double").alias("mean"), F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"))
+        .alias(f"range_{c}") for c in df.columns if c in numeric])
+
+    def profile(f: T.StructField) -> DataFrame:
+        counts = (df.select(_as_text(f.name, f.dataType).alias("value")).where(F.col("value").isNotNull())
+                  .groupBy("value").agg(F.count("*").alias("n")))
+        tops, stats = F.lit(None).cast("array<string>"), [F.lit(None).cast("double")] * 3
         if f.name in numeric:
-            tops = F.lit(None).cast("array<string>")
-            stats = [ranges.select(F.col(f"`{f.name}`.{k}")).scalar() for k in ("mean", "min", "max")]
+            stats = [totals.select(F.col(f"`range_{f.name}`.{k}")).scalar() for k in ("mean", "min", "max")]
         else:
-            tops = top_values(counts.where(F.col("column_name") == f.name), "value", "n", top_k)
-            stats = [F.lit(None).cast("double")] * 3
-        rows.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                             stats[0].alias("mean"), stats[1].alias("min"), stats[2].alias("max"),
-                             tops.alias("top_values")))
-    described = per_column.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("p")).select("p.*")
-    return described.join(per_column, "column_name").select(
-        "column_name", "data_type", "null_count", "distinct_count", "mean", "min", "max", "top_values")
+            tops = top_values(counts, "value", "n", top_k)
+        return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("known"), F.count("*").alias("distinct_count")).select(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            (totals.select("rows").scalar() - F.col("known")).alias("null_count"), "distinct_count",
+            stats[0].alias("mean"), stats[1].alias("min"), stats[2].alias("max"), tops.alias("top_values"))
+
+    return reduce(DataFrame.unionByName, [profile(f) for f in df.schema.fields]).where(totals.select("rows").scalar() > 0)
 
 
 def event_validation_issues(access_log: DataFrame, doors: DataFrame,

@@ -7,6 +7,7 @@ import unicodedata
 import pytest
 
 from portcullis.functions.text import _name_key, _sanitize
+from portcullis.operators.quality import column_profile
 from portcullis.plans import quality as P
 from tests.oracle import assert_same, duck
 
@@ -40,6 +41,24 @@ def test_column_profile_counts(spark, sf_dir):
     assert rows["ts"].data_type == "timestamp"
 
 
+def test_column_profile_of_odd_values(spark):
+    rows = spark.createDataFrame([("b", None, 0.0, None), ("b", True, -0.0, None), ("a", True, float("nan"), None),
+                                  (None, False, float("nan"), None), ("", None, None, None), ("c", None, 2.5, None)],
+                                 "text string, flag boolean, number double, nothing string")
+    got = {r.column_name: tuple(r)[1:4] + (r.min, r.top_values) for r in column_profile(rows, top_k=3).collect()}
+    assert got == {"text": ("string", 1, 4, None, ["b", "", "a"]), "flag": ("boolean", 3, 2, None, ["true", "false"]),
+                   "number": ("double", 1, 4, 0.0, None), "nothing": ("string", 6, 0, None, [])}
+    assert column_profile(rows.limit(0)).collect() == []
+
+
+def test_column_profile_counts_each_column_once_and_apart(spark, sf_dir):
+    """Counted together, the values of all columns would have to fit into a task's memory at once."""
+    profile = P.column_profile(spark, sf_dir)
+    profile.collect()
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" not in plan and plan.count("ReusedExchange") >= 11
+
+
 def test_sanitize_cases():
     # Made-up names for the test: formula prefix, control characters, full-width letters.
     assert _sanitize("=HYPERLINK(x)") == "HYPERLINK(x)"
